@@ -97,6 +97,12 @@ def write_fragments(df: DataFrame, path: str, batch: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(path))
 
 
+def write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Add rows to a base table partitioned by ``batch``, replacing only this batch's partition."""
+    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 def write_layout(df: DataFrame, path: str, layout: Layout, batch: str = "base") -> None:
     """Write a bucketed DataFrame as a new layout dataset and record its descriptor."""
     layout_table(df.sparkSession, layout).write.mode("overwrite").parquet(f"{path}/_layout")

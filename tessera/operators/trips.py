@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import STUDY_GRID, Grid
@@ -106,11 +106,16 @@ FROM parsed WHERE pickup_ts IS NOT NULL GROUP BY 1
 """
 
 
+def hour_start(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, built from its fields (no time zone involved)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def trip_hourly_volume(trips: DataFrame) -> DataFrame:
     """Per clock hour of valid pickup times: rows and distinct trip ids."""
     ts = parse_pickup_time(F.col("pickup_time"))
     return (trips.select("trip_id", ts.alias("ts")).where(F.col("ts").isNotNull())
-            .groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
+            .groupBy(hour_start(F.col("ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("trip_id").alias("n_trips")))
 
 
