@@ -6,31 +6,36 @@ record never fails a job over billions of rows; callers route NULLs to quarantin
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-#: A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-#: Pickup times: zero-padded date and time separated by one space.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only(t: Column, chars: str) -> Column:
+    """True when ``t`` is non-empty and made only of ``chars`` (a cheap character test, no regex)."""
+    return (F.length(t) > 0) & (F.length(F.translate(t, chars, "")) == 0)
+
+
 def parse_long(text: Column | str) -> Column:
-    """Text holding a base-10 integer (spaces around it allowed) as BIGINT, else NULL."""
+    """Text holding a base-10 integer (spaces around it allowed) as BIGINT, else NULL.
+
+    Digits with an optional leading sign; the cast rejects misplaced signs and overflow.
+    """
     t = F.trim(_col(text))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    return F.when(_only(t, "0123456789+-"), t.try_cast("bigint"))
 
 
 def parse_decimal(text: Column | str) -> Column:
-    """Text holding a decimal number (spaces around it allowed) as DOUBLE, else NULL."""
+    """Text holding a decimal number (spaces around it allowed) as DOUBLE, else NULL.
+
+    Only digits, sign, point and exponent characters may appear, so special spellings
+    (``NaN``, ``Infinity``) and type suffixes (``1.5d``) are not numbers; the cast
+    rejects malformed arrangements such as ``1..2``.
+    """
     t = F.trim(_col(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(_only(t, "0123456789+-.eE"), t.try_cast("double"))
 
 
 def parse_point(text: Column | str) -> Column:
@@ -76,11 +81,27 @@ def parse_pickup_time(text: Column | str) -> Column:
     s = F.substring(_col(text), 1, 19)
 
     def field(pos: int, length: int) -> Column:
-        return F.substring(s, pos, length).cast("int")
+        return F.substring(s, pos, length).try_cast("int")
 
+    # Digits everywhere except the fixed separators: removing digits leaves exactly "-- ::".
+    shape = (F.length(s) == 19) & (F.translate(s, "0123456789", "") == F.lit("-- ::")) \
+        & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-") & (F.substring(s, 11, 1) == " ") \
+        & (F.substring(s, 14, 1) == ":") & (F.substring(s, 17, 1) == ":")
     ts = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
                                   field(18, 2))
-    return F.when(s.rlike(DATETIME_PATTERN), ts)
+    return F.when(shape, ts)
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus the named columns, each computed exactly once per row.
+
+    The values come out of a one-element ``inline``, which the optimizer cannot push
+    predicates below: constraints inferred later (``lon IS NOT NULL`` from a join, a
+    filter on a parsed value) stay on the computed column instead of being rewritten
+    into the scan as another copy of the whole parsing expression.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
 
 
 def strip_line(text: Column | str) -> Column:

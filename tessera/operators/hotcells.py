@@ -26,10 +26,17 @@ CELL = ["x", "y", "z"]
 
 
 def cell_counts(trips: DataFrame, grid: Grid = STUDY_GRID, by: tuple[str, ...] = ()) -> DataFrame:
-    """Pickups per occupied grid cell ``(by..., x, y, z, n)``; repeated rows count each time."""
-    cells = binned(trips, grid, keep=by)
-    return (cells.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
-            .groupBy(*by, *CELL).agg(F.count(F.lit(1)).alias("n")))
+    """Pickups per occupied grid cell ``(by..., x, y, z, n)``; repeated rows count each time.
+
+    Rows that are unreadable or outside the grid get NULL cell numbers and fall into
+    one group that is dropped after counting, so each row is parsed once in one
+    projection and the filter runs on the (grid-bounded) aggregate.
+    """
+    cells = binned(trips, grid, keep=by, in_grid_only=True)
+    counted = cells.groupBy(*by, *CELL).agg(F.count(F.lit(1)).alias("n"))
+    # The test is phrased on the count, so the optimizer keeps it after the aggregate
+    # instead of pushing a copy of the whole cell expression below it.
+    return counted.where(F.when(F.col("n") > 0, F.col("x").isNotNull()).otherwise(F.lit(False)))
 
 
 def grid_moments(counts: DataFrame, grid: Grid = STUDY_GRID, by: tuple[str, ...] = ()) -> DataFrame:
@@ -51,15 +58,27 @@ def neighbor_sums(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """For each occupied cell: occupied cells within one step on every axis (itself included)
     and their summed count, as ``(by..., x, y, z, neighbors, neighbor_sum)``.
 
-    Day 31 is not next to day 1; empty cells never count.
+    Each occupied cell sends its count to the 27 positions around it, flagging the one
+    sent to itself; positions that received their own flag are the occupied ones, so no
+    join back to the counts is needed. Day 31 is not next to day 1; empty cells never count.
     """
+    return _neighbourhoods(_spread(counts, by), by).drop("n")
+
+
+def _spread(counts: DataFrame, by: tuple[str, ...]) -> DataFrame:
     o = F.explode(offsets_3d()).alias("o")
-    spread = (counts.select(*by, *CELL, "n", o)
-              .select(*by, (F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"),
-                      (F.col("z") + F.col("o.dz")).alias("z"), "n"))
+    return (counts.select(*by, *CELL, "n", o)
+            .select(*by, (F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"),
+                    (F.col("z") + F.col("o.dz")).alias("z"), "n",
+                    ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("self")))
+
+
+def _neighbourhoods(spread: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Aggregate spread counts per position; keep occupied positions with their own count ``n``."""
     sums = (spread.groupBy(*by, *CELL)
-            .agg(F.count(F.lit(1)).cast("int").alias("neighbors"), F.sum("n").alias("neighbor_sum")))
-    return sums.join(counts.select(*by, *CELL), [*by, *CELL], "left_semi")
+            .agg(F.count(F.lit(1)).cast("int").alias("neighbors"), F.sum("n").alias("neighbor_sum"),
+                 F.max("self").alias("occupied"), F.sum(F.when(F.col("self"), F.col("n"))).alias("own")))
+    return sums.where("occupied").drop("occupied").withColumnRenamed("own", "n")
 
 
 def _zscore(s: Column, w: Column, mean: Column, sd: Column, n_cells: int) -> Column:
@@ -70,15 +89,17 @@ def _zscore(s: Column, w: Column, mean: Column, sd: Column, n_cells: int) -> Col
 
 
 def _scored(trips: DataFrame, grid: Grid, by: tuple[str, ...], standard: bool) -> DataFrame:
-    counts = cell_counts(trips, grid, by)
-    moments = grid_moments(counts, grid, by)
-    sums = neighbor_sums(counts, by)
+    # Each occupied cell's own count rides along the neighbourhood aggregate, so the
+    # moments are taken from that same result and the trips are scanned once.
+    sums = _neighbourhoods(_spread(cell_counts(trips, grid, by), by), by)
+    moments = grid_moments(sums, grid, by)
     if by:
         # One moments row per group; the groups (e.g. months) are few.
         sums = sums.join(moments.select(*by, "mean", "sd"), list(by))
         mean, sd = F.col("mean"), F.col("sd")
     else:
-        mean, sd = moments.select("mean").scalar(), moments.select("sd").scalar()
+        m = moments.select(F.struct("mean", "sd").alias("m")).scalar()
+        mean, sd = m.getField("mean"), m.getField("sd")
     w = (grid.in_grid_neighbours(F.col("x"), F.col("y"), F.col("z")) if standard else F.col("neighbors"))
     return sums.select(*by, *CELL, _zscore(F.col("neighbor_sum"), w, mean, sd, grid.cells).alias("zscore"))
 

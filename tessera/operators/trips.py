@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import STUDY_GRID, Grid
-from tessera.functions.parsing import parse_pickup_time, parse_point
+from tessera.functions.parsing import evaluate_once, parse_pickup_time, parse_point
 
 
 def with_parsed(trips: DataFrame) -> DataFrame:
-    """Add ``lon``, ``lat`` (from ``pickup_point``) and ``pickup_ts`` (from ``pickup_time``)."""
-    point = parse_point(F.col("pickup_point"))
-    return (trips.withColumn("lon", point["lon"]).withColumn("lat", point["lat"])
-            .withColumn("pickup_ts", parse_pickup_time(F.col("pickup_time"))))
+    """Add ``lon``, ``lat`` (from ``pickup_point``) and ``pickup_ts`` (from ``pickup_time``),
+    each text parsed once per row (see :func:`evaluate_once`)."""
+    parsed = evaluate_once(trips, _pt=parse_point(F.col("pickup_point")),
+                           pickup_ts=parse_pickup_time(F.col("pickup_time")))
+    return parsed.select(*trips.columns, F.col("_pt.lon").alias("lon"), F.col("_pt.lat").alias("lat"),
+                         "pickup_ts")
 
 
 NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -68,15 +70,17 @@ def trip_calendar(trips: DataFrame) -> DataFrame:
                         F.dayofmonth(ts).alias("day_of_month"), F.dayofyear(ts).alias("day_of_year"))
 
 
-def binned(trips: DataFrame, grid: Grid = STUDY_GRID, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows with a readable point and time, as cell numbers ``x, y, z`` plus ``keep`` columns.
-
-    ``z`` is the day of month, so months fold together; nothing is filtered to the grid.
-    """
+def binned(trips: DataFrame, grid: Grid = STUDY_GRID, keep: tuple[str, ...] = (),
+           in_grid_only: bool = False) -> DataFrame:
+    """Cell numbers ``x, y, z`` of every row plus ``keep`` columns; ``z`` is the day of month
+    (months fold together). Cells are NULL when the point or time is unreadable, and with
+    ``in_grid_only`` also when the cell lies outside the grid."""
     parsed = with_parsed(trips)
-    return (parsed.where(F.col("lon").isNotNull() & F.col("pickup_ts").isNotNull())
-            .select(*keep, grid.cell_x(F.col("lon")).alias("x"), grid.cell_y(F.col("lat")).alias("y"),
-                    F.dayofmonth("pickup_ts").alias("z")))
+    x, y, z = grid.cell_x(F.col("lon")), grid.cell_y(F.col("lat")), F.dayofmonth("pickup_ts")
+    ok = F.col("lon").isNotNull() & F.col("pickup_ts").isNotNull()
+    if in_grid_only:
+        ok = ok & grid.contains(x, y, z)
+    return parsed.select(*keep, F.when(ok, x).alias("x"), F.when(ok, y).alias("y"), F.when(ok, z).alias("z"))
 
 
 TRIP_CELLS_SQL = f"""
@@ -91,12 +95,7 @@ FROM parsed
 
 def trip_cells(trips: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     """Every trip row with its space-time cell; all three NULL unless point and time are readable."""
-    parsed = with_parsed(trips)
-    ok = F.col("lon").isNotNull() & F.col("pickup_ts").isNotNull()
-    return parsed.select("trip_id",
-                         F.when(ok, grid.cell_x(F.col("lon"))).alias("x"),
-                         F.when(ok, grid.cell_y(F.col("lat"))).alias("y"),
-                         F.when(ok, F.dayofmonth("pickup_ts")).alias("z"))
+    return binned(trips, grid, keep=("trip_id",))
 
 
 TRIP_HOURLY_VOLUME_SQL = f"""
