@@ -24,8 +24,10 @@ def ingest_trips(feed: DataFrame, out_dir: str) -> DataFrame:
     Both outputs are overwritten, so a rerun over the same feed yields the same table.
     """
     spark = feed.sparkSession
-    classified = ti.classify(ti.current_versions(feed))
-    (classified.withColumn("pickup_date", F.to_date("pickup_ts"))
+    classified = ti.classify(ti.current_versions(feed)).withColumn("pickup_date", F.to_date("pickup_ts"))
+    # Range-partitioning on (date, trip) gives each task a contiguous run of dates, so the
+    # number of files grows with tasks plus dates rather than tasks times dates.
+    (classified.repartitionByRange("pickup_date", "trip_id")
      .write.mode("overwrite").partitionBy("reason", "pickup_date").parquet(f"{out_dir}/trips_current"))
     stored = spark.read.parquet(f"{out_dir}/trips_current")
     return stored.where(F.col("reason").isNull()).select(*ti.CLEAN_COLUMNS)

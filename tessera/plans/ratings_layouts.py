@@ -67,17 +67,24 @@ def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.loaded(parsed_lines(spark, data_dir))
 
 
+def _stored_loaded(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Parse the file once and store the loaded rows; layouts are built from the stored table."""
+    return load_ratings_file(parsed_lines(spark, data_dir), f"{root}/file")
+
+
 def ratings_range_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_range_layout(_loaded(spark, data_dir), run_dir(spark, "range_layout"))
+    root = run_dir(spark, "range_layout")
+    return build_range_layout(_stored_loaded(spark, data_dir, root), f"{root}/range")
 
 
 def ratings_round_robin_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_round_robin_layout(_loaded(spark, data_dir), run_dir(spark, "rrobin_layout"))
+    root = run_dir(spark, "rrobin_layout")
+    return build_round_robin_layout(_stored_loaded(spark, data_dir, root), f"{root}/rrobin")
 
 
 def _both_layouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
     root = run_dir(spark, "layouts")
-    rows = _loaded(spark, data_dir)
+    rows = _stored_loaded(spark, data_dir, root)
     return build_range_layout(rows, f"{root}/range"), build_round_robin_layout(rows, f"{root}/rrobin"), root
 
 
