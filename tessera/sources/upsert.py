@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,8 +46,11 @@ def merge_keyed(batch: DataFrame, path: str, keys: list[str], buckets: int,
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]  # at most ``buckets`` numbers
     if not touched:
         return
-    stored = read_keyed(spark, path, batch.schema).where(F.col(BUCKET).isin(touched)).select(*columns)
-    merged = resolve(stored.unionByName(batch.select(*columns)))
+    try:
+        stored = read_keyed(spark, path, batch.schema).where(F.col(BUCKET).isin(touched)).select(*columns)
+        merged = resolve(stored.unionByName(batch.select(*columns)))
+    except AnalysisException:  # no table yet: the first merge creates it
+        merged = resolve(batch.select(*columns))
     staging = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
     merged.withColumn(BUCKET, key_bucket(keys, buckets)).write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
