@@ -142,38 +142,86 @@ def hot_cells_by_month(trips: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     return _scored(with_month, grid, ("month",), standard=False)
 
 
-def connected_cells(cells: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Label cells ``(x, y, z)`` by connected component under 26-adjacency.
+def _min_labels(nodes: DataFrame, edges: DataFrame, max_iterations: int) -> DataFrame:
+    """Smallest reachable node per node of an undirected graph ``edges(a, b)`` over ``nodes(node)``.
 
-    Each cell starts with itself as label. Every round, labels flow to the 27
-    neighbouring positions and each cell keeps the smallest it sees, then jumps to its
-    label's own label (pointer jumping), which shortens long chains quickly. Each
-    round's labels are checkpointed to cut lineage; rounds stop when no label changes.
-    Returns ``(x, y, z, label)`` with ``label`` the smallest member by x, then y, then z.
+    Rounds of min-label propagation with pointer jumping; each round is checkpointed
+    (cutting lineage) and carries the previous label so the stop test reads only it.
     """
-    checkpoint_root(cells.sparkSession)
-    labels = cells.select(*CELL, F.struct(*CELL).alias("label")).checkpoint()
-    o = F.explode(offsets_3d()).alias("o")
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_iterations):
-        sent = (labels.select(*CELL, "label", o)
-                .select((F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"),
-                        (F.col("z") + F.col("o.dz")).alias("z"), "label")
-                .groupBy(*CELL).agg(F.min("label").alias("seen")))
-        spread = labels.join(sent, CELL).select(*CELL, F.least("label", "seen").alias("label"))
-        target = spread.select(F.col("x").alias("tx"), F.col("y").alias("ty"), F.col("z").alias("tz"),
-                               F.col("label").alias("label_of_label"))
-        jumped = (spread.join(target, (F.col("label.x") == F.col("tx")) & (F.col("label.y") == F.col("ty"))
-                              & (F.col("label.z") == F.col("tz")), "left")
-                  .select(*CELL, F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+        seen = (labels.join(both, labels["node"] == both["a"])
+                .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("seen")))
+        step = (labels.join(seen, "node", "left")
+                .select("node", F.col("label").alias("prev"),
+                        F.least("label", F.coalesce("seen", "label")).alias("label")))
+        jump = step.select(F.col("node").alias("target"), F.col("label").alias("label_of_label"))
+        jumped = (step.join(jump, step["label"] == jump["target"], "left")
+                  .select("node", "prev", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), CELL)
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("prev")).limit(1).count()
+        labels = jumped.drop("prev")
         if changed == 0:
             break
     return labels
 
 
+def connected_cells(cells: DataFrame, block: int = 8, max_iterations: int = 1000) -> DataFrame:
+    """Label cells ``(x, y, z)`` by connected component under 26-adjacency.
+
+    Cells are grouped into cubes of ``block`` cells a side; components inside a cube
+    (at most ``block**3`` distinct cells, a fixed bound) are found by union-find in one
+    task. Only the much smaller graph of these pieces, linked where adjacent cells sit
+    in different cubes, is then solved by rounds of distributed min-label propagation,
+    so the number of rounds follows the component diameter in cubes, not in cells.
+    Returns ``(x, y, z, label)`` with ``label`` the smallest member by x, then y, then z.
+    """
+    checkpoint_root(cells.sparkSession)
+
+    # Defined here so that it is shipped to executors by value with the job.
+    def block_components(pdf):
+        """Union-find over the cells of one block (at most ``block**3`` distinct cells)."""
+        import pandas as pd
+        cells = list(zip(pdf["x"].tolist(), pdf["y"].tolist(), pdf["z"].tolist()))
+        parent = {c: c for c in cells}
+
+        def find(c):
+            while parent[c] != c:
+                parent[c] = parent[parent[c]]
+                c = parent[c]
+            return c
+
+        for c in cells:
+            for dx in (-1, 0, 1):
+                for dy in (-1, 0, 1):
+                    for dz in (-1, 0, 1):
+                        n = (c[0] + dx, c[1] + dy, c[2] + dz)
+                        if n in parent:
+                            a, b = find(c), find(n)
+                            if a != b:
+                                parent[max(a, b)] = min(a, b)
+        roots = [find(c) for c in cells]
+        return pd.DataFrame({"x": pdf["x"], "y": pdf["y"], "z": pdf["z"],
+                             "lx": [r[0] for r in roots], "ly": [r[1] for r in roots], "lz": [r[2] for r in roots]})
+
+    cube = [F.floor(F.col(c) / block).alias(f"b{c}") for c in CELL]
+    pieces = (cells.select(*CELL).distinct().select(*CELL, *cube)
+              .groupBy("bx", "by", "bz")
+              .applyInPandas(block_components, "x int, y int, z int, lx int, ly int, lz int")
+              .select(*CELL, F.struct(F.col("lx").alias("x"), F.col("ly").alias("y"),
+                                      F.col("lz").alias("z")).alias("piece"))
+              .checkpoint())
+    o = F.explode(offsets_3d()).alias("o")
+    reach = (pieces.select(*CELL, "piece", o)
+             .select((F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"),
+                     (F.col("z") + F.col("o.dz")).alias("z"), F.col("piece").alias("a")))
+    edges = (reach.join(pieces.withColumnRenamed("piece", "b"), CELL)
+             .where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    labels = _min_labels(pieces.select(F.col("piece").alias("node")).distinct(), edges, max_iterations)
+    return pieces.join(labels, pieces["piece"] == labels["node"]).select(*CELL, "label")
+
+
 def hot_cell_clusters(trips: DataFrame, grid: Grid = STUDY_GRID, threshold: float = 1.96) -> DataFrame:
     """Hot cells (score at least ``threshold``) grouped into clusters of adjacent cells.
 
