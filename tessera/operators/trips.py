@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import STUDY_GRID, Grid
-from tessera.functions.parsing import evaluate_once, parse_pickup_time, parse_point
+from tessera.functions.parsing import parse_pickup_time, parse_point
 
 
 def with_parsed(trips: DataFrame) -> DataFrame:
-    """Add ``lon``, ``lat`` (from ``pickup_point``) and ``pickup_ts`` (from ``pickup_time``),
-    each text parsed once per row (see :func:`evaluate_once`)."""
-    parsed = evaluate_once(trips, _pt=parse_point(F.col("pickup_point")),
-                           pickup_ts=parse_pickup_time(F.col("pickup_time")))
+    """Add ``lon``, ``lat`` (from ``pickup_point``) and ``pickup_ts`` (from ``pickup_time``).
+
+    Each text is parsed once, in one projection; later expressions only reference the
+    parsed columns. Filters on them belong after an aggregate or inside a NULL-tolerant
+    expression, so the optimizer does not copy the parsing into a scan filter.
+    """
+    parsed = trips.select("*", parse_point(F.col("pickup_point")).alias("_pt"),
+                          parse_pickup_time(F.col("pickup_time")).alias("pickup_ts"))
     return parsed.select(*trips.columns, F.col("_pt.lon").alias("lon"), F.col("_pt.lat").alias("lat"),
                          "pickup_ts")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.operators import hotcells as hc
 from tessera.operators import trips as tr
 from tessera.operators import zones as zn
-from tessera.session import build_session, run_dir
+from tessera.session import build_session, checkpoint_root, run_dir
 from tessera.sources.tables import read_table, read_tables
 from tessera.sources.text import read_rectangles, read_trip_feed
 
@@ -128,7 +128,11 @@ def run_hot_cells(trips: DataFrame, out_dir: str) -> DataFrame:
     sorted write is range-partitioned, so part files follow the ranking.
     """
     spark = trips.sparkSession
-    hc.cell_scores(trips).orderBy(*hc.hot_order()).write.mode("overwrite").parquet(f"{out_dir}/hot_cells")
+    checkpoint_root(spark)
+    # The scores hold at most one row per grid cell; checkpointing them lets the sorted
+    # write sample and write them without computing them twice.
+    scores = hc.cell_scores(trips).checkpoint()
+    scores.orderBy(*hc.hot_order()).write.mode("overwrite").parquet(f"{out_dir}/hot_cells")
     return spark.read.parquet(f"{out_dir}/hot_cells").orderBy(*hc.hot_order()).select(*hc.CELL)
 
 
