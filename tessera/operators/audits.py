@@ -105,7 +105,7 @@ def rating_range_violations(ratings: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# SQL statements of what the jobs above return.
 
 PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, concat_ws(',', {', '.join(f'coalesce(CAST({c} AS VARCHAR), {chr(39)}NULL{chr(39)})' for c in cols)}) AS key_text, count(*) AS n "

@@ -107,7 +107,7 @@ def pairs_within(businesses: DataFrame, max_miles: float = 0.01) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# SQL statements of what the jobs above return.
 
 _HAVERSINE = ("(3959 * 2 * atan2(sqrt(CASE WHEN {a} > 1 THEN 1 WHEN {a} < 0 THEN 0 ELSE {a} END),"
               " sqrt(1 - CASE WHEN {a} > 1 THEN 1 WHEN {a} < 0 THEN 0 ELSE {a} END)))")

@@ -236,7 +236,7 @@ def hot_cell_clusters(trips: DataFrame, grid: Grid = STUDY_GRID, threshold: floa
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL. The neighbourhood is written as a plain band self-join, so the tests
+# SQL statements of the results. The neighbourhood is written as a plain band self-join, so the tests
 # check the offset-based rewrite independently.
 
 CELL_COUNTS_SQL = f"WITH {CELL_COUNTS_CTE} SELECT x, y, z, n FROM cells"

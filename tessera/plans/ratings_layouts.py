@@ -112,7 +112,7 @@ def ratings_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL for the standard reports (five fragments).
+# SQL statements of what the standard reports return (five fragments).
 
 _LOADED = f"WITH {rf.PARSED_LINES_CTE}, loaded AS (SELECT line_no, userid, movieid, rating FROM parsed WHERE reason IS NULL)"
 _BAND = """CASE WHEN rating BETWEEN 0 AND 1 THEN 0 WHEN rating > 1 AND rating <= 2 THEN 1

@@ -59,7 +59,7 @@ def trips_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: once all input is processed, each stream equals a batch query.
+# SQL statements of the results: once all input is processed, each stream equals a batch query.
 
 RATINGS_STREAM_DEDUPE_SQL = "SELECT DISTINCT userid, movieid, rating, timestamp FROM ratings"
 

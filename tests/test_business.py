@@ -32,8 +32,10 @@ def test_matches_sql(spark, data_root, job, sql, ordered, folder):
 
 
 def _docs(spark):
+    # Invented businesses for the test: an apostrophe in a name, "Tempe Rd" in another city,
+    # lower-case text, a NULL list, repeated categories and an antipodal point.
     rows = [
-        ("a", "VinciTorio's Restaurant", "1835 E Elliot Rd, Ste C109, Tempe, AZ 85284", "Tempe", "AZ",
+        ("a", "Olive Court's Kitchen", "120 E Palm Ln, Ste B2, Tempe, AZ 85281", "Tempe", "AZ",
          ["Buffets", "Italian"], 33.3482589, -111.9088346),
         ("b", "Corner Cafe", "9 W Tempe Rd, Mesa, AZ 85201", "Mesa", "AZ", ["Cafes", None], 33.41, -111.83),
         ("c", None, "1 main st, tempe, AZ", "tempe", None, None, None, None),
@@ -47,13 +49,13 @@ def _docs(spark):
 
 def test_city_search_is_a_case_sensitive_substring(spark, tmp_path):
     found = bz.in_city(_docs(spark), "Tempe")
-    assert sorted(r["name"] or "None" for r in found.collect()) == ["Corner Cafe", "Far Away", "VinciTorio's Restaurant"]
+    assert sorted(r["name"] or "None" for r in found.collect()) == ["Corner Cafe", "Far Away", "Olive Court's Kitchen"]
     out = str(tmp_path / "city")
     write_delimited(bz.in_city(_docs(spark).where(F.col("business_id") == "a").union(
         _docs(spark).where(F.col("business_id") == "d").withColumn("state", F.lit(None))), "Tempe"), out, sep="$")
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == ["Far Away$2 Main St, Tempe, AZ$Tempe$None",
-                     "VinciTorio's Restaurant$1835 E Elliot Rd, Ste C109, Tempe, AZ 85284$Tempe$AZ"]
+                     "Olive Court's Kitchen$120 E Palm Ln, Ste B2, Tempe, AZ 85281$Tempe$AZ"]
 
 
 def test_categories_match_exact_elements_once(spark):
@@ -71,7 +73,7 @@ def test_distances_same_point_and_antipode(spark):
 
 def test_nearby_keeps_radius_zero_and_drops_far(spark):
     got = [r.name for r in bz.nearby(_docs(spark), ["Buffets"], 33.3482589, -111.9088346, 0).collect()]
-    assert got == ["VinciTorio's Restaurant"]
+    assert got == ["Olive Court's Kitchen"]
 
 
 def test_pairs_match_brute_force_on_the_sphere(spark):
