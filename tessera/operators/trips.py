@@ -126,19 +126,25 @@ def taxi_shift_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each taxi's distinct valid pickup times into sessions at gaps over ``gap_minutes``.
 
     One taxi may hold a large share of all rows, so no window sorts a whole taxi.
-    Sessions are first cut within (taxi, pickup date), in parallel across days, and
-    the per-day sessions -- at most one per gap, bounded by time rather than rows --
-    are then joined across midnight with a second, much smaller window per taxi.
+    Sessions are first cut within (taxi, pickup date), in parallel across days; repeated
+    times sit next to each other in that order and are skipped there, so no separate
+    distinct pass is needed, and the per-day aggregate reuses the window's partitioning.
+    The per-day sessions -- bounded by time rather than by rows -- are then joined
+    across midnight with a second, much smaller window per taxi.
     """
     gap = F.expr(f"INTERVAL '{int(gap_minutes)}' MINUTE")
     times = (trips.select("medallion", parse_pickup_time(F.col("pickup_time")).alias("ts"))
-             .where(F.col("ts").isNotNull() & F.col("medallion").isNotNull()).distinct()
+             .where(F.col("ts").isNotNull() & F.col("medallion").isNotNull())
              .withColumn("day", F.to_date("ts")))
     w_day = Window.partitionBy("medallion", "day").orderBy("ts")
-    cut = F.coalesce((F.col("ts") - F.lag("ts").over(w_day)) > gap, F.lit(True))
-    daily = (times.withColumn("sid", F.sum(cut.cast("int")).over(w_day))
+    prev = F.lag("ts").over(w_day)
+    marked = times.select("medallion", "day", "ts",
+                          F.coalesce((F.col("ts") - prev) > gap, F.lit(True)).alias("cut"),
+                          F.coalesce(F.col("ts") != prev, F.lit(True)).alias("new_time"))
+    daily = (marked.withColumn("sid", F.sum(F.col("cut").cast("int")).over(w_day))
              .groupBy("medallion", "day", "sid")
-             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n")))
+             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
+                  F.sum(F.col("new_time").cast("long")).alias("n")))
     w_taxi = Window.partitionBy("medallion").orderBy("start")
     join_cut = F.coalesce((F.col("start") - F.lag("end").over(w_taxi)) > gap, F.lit(True))
     return (daily.withColumn("gid", F.sum(join_cut.cast("int")).over(w_taxi))
