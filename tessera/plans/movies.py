@@ -106,3 +106,8 @@ def approx_distinct_raters_per_genre(spark: SparkSession, data_dir: str) -> Data
 def approx_rating_quantiles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, hasagenre, genres = read_tables(spark, data_dir, "ratings", "hasagenre", "genres")
     return mv.approx_rating_quantiles_per_genre(ratings, hasagenre, genres)
+
+
+def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    (ratings,) = read_tables(spark, data_dir, "ratings")
+    return mv.movie_similarity(ratings, k=10, min_common=5)

@@ -28,6 +28,7 @@ CASES = [
     (jobs.title_namesakes, mv.TITLE_NAMESAKES_SQL),
     (jobs.latest_ratings, mv.LATEST_RATINGS_SQL),
     (jobs.rating_monthly_trend, mv.RATING_MONTHLY_TREND_SQL),
+    (jobs.movie_similarity, mv.MOVIE_SIMILARITY_SQL),
 ]
 
 
