@@ -58,3 +58,21 @@ def test_business_documents_as_json_lines(spark, sf001, tmp_path):
     back = read_business_documents(spark, path)
     assert back.schema == docs.schema
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in docs.collect()])
+
+
+def test_hotspot_command_reads_raw_files(spark, sf001, tmp_path):
+    from tessera.plans import hotspots
+
+    trips = read_table(spark, sf001, "trips")
+    feed = trips.select("trip_id", "pickup_time", "vendor_id", "medallion", "dropoff_time", "pickup_point")
+    feed.write.option("sep", ";").option("emptyValue", "").csv(str(tmp_path / "feed"))
+    zones = read_table(spark, sf001, "zones")
+    write_delimited(zones.select("rectangle", "zone_name"), str(tmp_path / "rects"), sep="\t")
+    hotspots.main(["--trips", str(tmp_path / "feed"), "--zones", str(tmp_path / "rects"),
+                   "--out", str(tmp_path / "csv_out"), "--format", "csv"])
+    hotspots.run_hotspots(spark, f"{sf001}/trips.parquet", f"{sf001}/zones.parquet", str(tmp_path / "pq_out"))
+    for name in ("hot_zones", "hot_cells"):
+        a = spark.read.parquet(str(tmp_path / "csv_out" / name))
+        b = spark.read.parquet(str(tmp_path / "pq_out" / name))
+        # Empty texts come back from the CSV files as NULL; neither is a valid point or rectangle.
+        assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
