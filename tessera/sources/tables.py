@@ -7,6 +7,7 @@ lets the Parquet scan prune columns and push filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, D = T.LongType(), T.StringType(), T.DoubleType()
@@ -47,3 +48,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast ``df`` to ``schema`` by column name and add ``invalid_columns``.
+
+    Each column is cast with ``try_cast``; ``invalid_columns`` lists (in schema order)
+    the columns whose non-NULL value could not be cast and so became NULL. Columns of
+    the schema missing from ``df`` are NULL; extra columns are dropped.
+    """
+    cast, bad = [], []
+    for f in schema.fields:
+        if f.name in df.columns:
+            value = F.col(f.name).try_cast(f.dataType)
+            bad.append(F.when(F.col(f.name).isNotNull() & value.isNull(), F.lit(f.name)))
+        else:
+            value = F.lit(None).cast(f.dataType)
+        cast.append(value.alias(f.name))
+    invalid = F.filter(F.array(*bad), lambda c: c.isNotNull()) if bad else F.array().cast("array<string>")
+    return df.select(*cast, invalid.alias("invalid_columns"))

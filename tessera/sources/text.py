@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbering import global_row_number
+from tessera.operators import ratings_file as rf
 from tessera.sources.tables import SCHEMAS
 
 
@@ -50,3 +51,16 @@ def read_business_documents(spark: SparkSession, path: str, fmt: str = "json") -
     """Business documents with the declared schema, from JSON Lines or Parquet."""
     reader = spark.read.schema(SCHEMAS["businesses"])
     return reader.json(path) if fmt == "json" else reader.parquet(path)
+
+
+def read_ratings(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
+    """Load a ratings text file as ``(userid, movieid, rating)``.
+
+    Lines with another field count than four are skipped; four-field lines with
+    unreadable numbers are left out (see :mod:`tessera.operators.ratings_file` for the
+    rejects). With ``max_rows``, only the first that many loaded lines in file order are
+    kept, the skipped ones not counting.
+    """
+    parsed = rf.parse_rating_lines(read_rating_lines(spark, path))
+    rows = rf.head(parsed, max_rows) if max_rows is not None else rf.loaded(parsed)
+    return rows.select("userid", "movieid", "rating")

@@ -76,3 +76,25 @@ def test_hotspot_command_reads_raw_files(spark, sf001, tmp_path):
         b = spark.read.parquet(str(tmp_path / "pq_out" / name))
         # Empty texts come back from the CSV files as NULL; neither is a valid point or rectangle.
         assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
+
+
+def test_read_ratings_with_a_row_cap(spark, tmp_path):
+    # Made-up ratings file lines, including malformed ones, for the test.
+    lines = ["1::10::4.5::0", "bad line", "2::11::3::", "", "x::1::2::0", "3::12::5.5::0", "4::13::1::0::9"]
+    out = str(tmp_path / "ratings.dat")
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(out)
+    from tessera.sources.text import read_ratings
+    got = [tuple(r) for r in read_ratings(spark, out, max_rows=2).collect()]
+    assert sorted(got) == [(1, 10, 4.5), (2, 11, 3.0)]
+    assert read_ratings(spark, out).count() == 3
+
+
+def test_conform_names_values_that_do_not_fit(spark):
+    from pyspark.sql import types as T
+    from tessera.sources.tables import conform
+    raw = spark.createDataFrame([("1", "Ann", "x"), ("two", None, "y"), (None, "Cy", "z")],
+                                "userid string, name string, extra string")
+    schema = T.StructType([T.StructField("userid", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("age", T.IntegerType())])
+    got = [tuple(r) for r in conform(raw, schema).collect()]
+    assert got == [(1, "Ann", None, []), (None, None, None, ["userid"]), (None, "Cy", None, [])]
