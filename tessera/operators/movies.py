@@ -483,3 +483,24 @@ def movie_similarity(ratings: DataFrame, k: int = 10, min_common: int = 5) -> Da
                                               F.asc("similar_movieid"))
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("movieid", "rank", "similar_movieid", "common_raters", "cosine"))
+
+
+GENRE_MONTHLY_TREND_SQL = f"""
+WITH {_LINKS_SQL}
+SELECT l.genreid, strftime(to_timestamp(r.timestamp), '%Y-%m') AS month, count(*) AS n_ratings,
+       avg(r.rating) AS avg_rating, count(DISTINCT r.userid) AS n_users
+FROM ratings r JOIN links l ON r.movieid = l.movieid
+WHERE r.rating IS NOT NULL AND r.timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def genre_monthly_trend(ratings: DataFrame, hasagenre: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre and UTC month of the rating: ratings (non-NULL, repeats counted), their mean
+    and distinct raters; a movie's repeated genre link counts once."""
+    rated = (ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+             .select("movieid", "userid", "rating", epoch_month(F.col("timestamp")).alias("month")))
+    return (rated.join(genre_links(hasagenre, genres), "movieid")
+            .groupBy("genreid", "month")
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
+                 F.countDistinct("userid").alias("n_users")))

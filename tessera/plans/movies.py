@@ -111,3 +111,8 @@ def approx_rating_quantiles_per_genre(spark: SparkSession, data_dir: str) -> Dat
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     (ratings,) = read_tables(spark, data_dir, "ratings")
     return mv.movie_similarity(ratings, k=10, min_common=5)
+
+
+def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings, hasagenre, genres = read_tables(spark, data_dir, "ratings", "hasagenre", "genres")
+    return mv.genre_monthly_trend(ratings, hasagenre, genres)

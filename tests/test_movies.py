@@ -29,6 +29,7 @@ CASES = [
     (jobs.latest_ratings, mv.LATEST_RATINGS_SQL),
     (jobs.rating_monthly_trend, mv.RATING_MONTHLY_TREND_SQL),
     (jobs.movie_similarity, mv.MOVIE_SIMILARITY_SQL),
+    (jobs.genre_monthly_trend, mv.GENRE_MONTHLY_TREND_SQL),
 ]
 
 
