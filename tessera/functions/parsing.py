@@ -94,7 +94,7 @@ def parse_pickup_time(text: Column | str) -> Column:
 
 def strip_line(text: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(_col(text), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.btrim(_col(text), F.lit(" \t\r\n"))
 
 
 def to_text(c: Column | str) -> Column:

@@ -17,9 +17,14 @@ from tessera.functions.parsing import parse_decimal, parse_long, strip_line
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """``(line_no, line)`` as ``(line_no, userid, movieid, rating, reason)``; ``reason`` is NULL when loaded."""
-    parts = F.split(strip_line(F.col("line")), "::", -1)
-    userid, movieid, rating = parse_long(F.get(parts, 0)), parse_long(F.get(parts, 1)), parse_decimal(F.get(parts, 2))
-    four = F.size(parts) == 4
+    line = strip_line(F.col("line"))
+    sep = F.lit("::")
+    # Fields counted and cut with literal-delimiter functions (no regular expressions):
+    # each "::" removed shortens the text by two, left to right as a split would cut it.
+    fields = (F.length(line) - F.length(F.replace(line, sep, F.lit("")))) / 2 + 1
+    userid, movieid = parse_long(F.split_part(line, sep, F.lit(1))), parse_long(F.split_part(line, sep, F.lit(2)))
+    rating = parse_decimal(F.split_part(line, sep, F.lit(3)))
+    four = fields == 4
     numbers = userid.isNotNull() & movieid.isNotNull() & rating.isNotNull()
     reason = (F.when(~four, F.lit("field_count")).when(~numbers, F.lit("bad_number"))
               .otherwise(F.lit(None).cast("string")))

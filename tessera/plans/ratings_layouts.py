@@ -29,12 +29,14 @@ def load_ratings_file(parsed: DataFrame, out_dir: str) -> DataFrame:
     """Store the file's lines once under ``out_dir/lines``, partitioned by ``reason``.
 
     The partition with no reason is the loaded ratings table; ``reason=bad_number``
-    is the quarantine of four-field lines whose numbers do not parse. Lines with
-    another field count are skipped. Returns the loaded rows.
+    is the quarantine of four-field lines whose numbers do not parse; lines with
+    another field count are skipped (kept apart as ``reason=field_count``). Returns the
+    loaded rows.
     """
     spark = parsed.sparkSession
-    parsed.where(F.col("reason").isNull() | (F.col("reason") == "bad_number")).write.mode("overwrite") \
-        .partitionBy("reason").parquet(f"{out_dir}/lines")
+    # Written whole, without a filter that would repeat the parsing in the scan; skipped
+    # lines land in their own ``reason=field_count`` partition.
+    parsed.write.mode("overwrite").partitionBy("reason").parquet(f"{out_dir}/lines")
     stored = spark.read.parquet(f"{out_dir}/lines")
     return stored.where(F.col("reason").isNull()).select(*pt.ROW_COLUMNS)
 
