@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import byte_pairs, exact_dedup, quality, sharding
+from tessera.llm import (byte_pairs, exact_dedup, jaccard_join, main_text, mixing, ngram_model, personal_data,
+                         perspectives, quality, sharding)
 from tessera.llm.tables import read_corpus
 
 
@@ -18,11 +19,41 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pairs.encode_documents(read_corpus(spark, data_dir, "documents"), digests_only=True)
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under word counts and under the bigram model."""
+    return ngram_model.score_documents(read_corpus(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, card and phone numbers."""
+    return personal_data.personal_data(read_corpus(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for all documents."""
     return quality.quality_report(read_corpus(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more over four-word shingles."""
+    return jaccard_join.near_copies(read_corpus(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which a training run uses the documents, rare sources up to four times."""
+    return mixing.mixture_order(read_corpus(spark, data_dir, "documents"), max_repeats=4.0)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered once for each of its speakers."""
+    return perspectives.render_perspectives(read_corpus(spark, data_dir, "conversations"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard once a seventeenth is added."""
     return sharding.shard_documents(read_corpus(spark, data_dir, "documents"), shards=16)

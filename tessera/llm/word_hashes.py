@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes hashed in one go: bounds the working arrays to about 100 MB.
-SLICE_BYTES = 1 << 21
+#: Text bytes and texts hashed in one go: bounds the working arrays to about 100 MB.
+SLICE_BYTES, SLICE_ROWS = 1 << 21, 1 << 12
 
 _BASE = 0x9E3779B97F4A7C1B  # odd, so that powers can be inverted modulo 2**64
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -54,7 +54,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        stop = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, before + max_bytes, "right"))))
         yield start, texts.slice(start, stop - start)
         start = stop
 
