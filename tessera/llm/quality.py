@@ -131,5 +131,8 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that satisfy every rule, with their columns unchanged."""
     measured = measure(docs, text_col)
-    verdict = F.col(measured.columns[-1])
-    return measured.where(passes(verdict)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    verdict = fresh_name(measured, "verdict")
+    # The optimizer would move a plain filter into the scan and copy all measures into it, where lambdas
+    # compute them again for every word. It leaves a condition on the partition number where it is.
+    judged = measured.withColumn(verdict, passes(F.col(measured.columns[-1])) & (F.spark_partition_id() >= 0))
+    return judged.where(F.col(verdict)).select(*[F.col(f"`{c}`") for c in docs.columns])
