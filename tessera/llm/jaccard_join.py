@@ -27,7 +27,8 @@ from tessera.llm.word_hashes import mix, text_slices, word_hashes
 from tessera.session import run_dir
 
 HASH_BITS = 52
-SKETCH_BITS = 1024
+#: A sketch has at least this many bits, and at least ``BITS_PER_GRAM`` for each element of its set.
+LEAST_BITS, BITS_PER_GRAM = 512, 4
 #: Sets that share a signature are compared in blocks of this many.
 BLOCK = 512
 _HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -118,10 +119,14 @@ def signatures(row: np.ndarray, gram: np.ndarray, n: int, percent: int) -> tuple
     return np.concatenate(out_rows), np.concatenate(out_signs)
 
 
-def _sketches(row: np.ndarray, gram: np.ndarray, n: int) -> np.ndarray:
-    """A row of bits per set: the parity of its elements in each of ``SKETCH_BITS`` cells."""
-    cell = row * SKETCH_BITS + (gram & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    return np.packbits((np.bincount(cell, minlength=n * SKETCH_BITS) & 1).astype(bool).reshape(n, SKETCH_BITS), axis=1)
+def _sketches(row: np.ndarray, gram: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Bits per set: the parity of its elements in each cell. Their number is a power of two that grows with the set."""
+    widths = np.maximum(LEAST_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 1) * BITS_PER_GRAM)).astype(np.int64))
+    starts = np.concatenate([[0], np.cumsum(widths)])
+    cell = starts[row] + (gram.astype(np.int64) & (widths[row] - 1))
+    bits = np.packbits((np.bincount(cell, minlength=int(starts[-1])) & 1).astype(bool))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((starts // 8).astype(np.int32).tobytes()),
+                                                                 pa.py_buffer(bits.tobytes())])
 
 
 def _describe(width: int):
@@ -131,11 +136,9 @@ def _describe(width: int):
             for start, texts in text_slices(batch.column("text")):
                 row, gram = ngram_sets(texts, width)
                 sizes, keys = _set_keys(row, gram, len(texts))
-                sketch = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(SKETCH_BITS // 8), len(texts), [None, pa.py_buffer(_sketches(row, gram, len(texts)).tobytes())])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(texts)), pa.array(sizes), pa.array(keys, mask=sizes == 0),
-                     sketch.cast(pa.binary())], names=["doc_id", "n", "key", "sketch"])
+                     _sketches(row, gram, sizes)], names=["doc_id", "n", "key", "sketch"])
     return run
 
 
@@ -178,27 +181,50 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(rows[send, 0]), pa.array(rows[send, 1])], names=["sign", "key"])
 
 
-def _similar_sizes(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+class _Sketches:
+    """A column of sketches, compared pair by pair. A wide one is folded to the width of the other."""
 
+    def __init__(self, column: pa.Array):
+        values = column.to_pylist()
+        self.words = np.frombuffer(b"".join(values), np.uint64)
+        self.widths = np.fromiter(map(len, values), np.int64, len(values)) // 8
+        self.starts = np.cumsum(self.widths) - self.widths
 
-def _may_link(size_a: np.ndarray, sketch_a: np.ndarray, size_b: np.ndarray, sketch_b: np.ndarray, percent: int) -> np.ndarray:
-    """False only for pairs that differ in more elements than the similarity allows."""
-    differ = np.bitwise_count(sketch_a ^ sketch_b).sum(axis=1, dtype=np.int64)
-    return _similar_sizes(size_a, size_b, percent) & ((100 + percent) * differ <= (100 - percent) * (size_a + size_b))
+    def _folded(self, rows: np.ndarray, width: int, to: int) -> np.ndarray:
+        bits = self.words[self.starts[rows][:, None] + np.arange(width)]
+        return np.bitwise_xor.reduce(bits.reshape(len(rows), width // to, to), axis=1)
 
+    def differ(self, rows: np.ndarray, other: _Sketches, other_rows: np.ndarray) -> np.ndarray:
+        """At most as many elements as the sets of each pair of rows differ in."""
+        out = np.zeros(len(rows), dtype=np.int64)
+        widths = self.widths[rows] << 32 | other.widths[other_rows]
+        for both in np.unique(widths):
+            a, b = int(both) >> 32, int(both) & 0xFFFFFFFF
+            chosen, step = np.flatnonzero(widths == both), max(1, (1 << 21) // max(a, b))
+            for at in (chosen[i:i + step] for i in range(0, len(chosen), step)):
+                mixed = self._folded(rows[at], a, min(a, b)) ^ other._folded(other_rows[at], b, min(a, b))
+                out[at] = np.bitwise_count(mixed).sum(axis=1, dtype=np.int64)
+        return out
 
-def _bits(column: pa.Array) -> np.ndarray:
-    """Equal-length binary values as a matrix of 64-bit words."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+def _may_link(size_a: np.ndarray, size_b: np.ndarray, differ, percent: int) -> np.ndarray:
+    """False only for pairs of sets too unlike in size, or that differ in more elements than allowed.
+
+    ``differ`` gives the lower bound for chosen pairs.
+    """
+    ok = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
+    at = np.flatnonzero(ok)
+    ok[at] = (100 + percent) * differ(at) <= (100 - percent) * (size_a[at] + size_b[at])
+    return ok
 
 
 def _filter_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keep = _may_link(batch.column("na").to_numpy(), _bits(batch.column("sa")),
-                                 batch.column("nb").to_numpy(), _bits(batch.column("sb")), percent)
+                a, b = _Sketches(batch.column("sa")), _Sketches(batch.column("sb"))
+                keep = _may_link(batch.column("na").to_numpy(), batch.column("nb").to_numpy(),
+                                 lambda at: a.differ(at, b, at), percent)
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
 
@@ -209,7 +235,7 @@ def _pairs_in_blocks(percent: int):
         def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             sign, i, j = (rows.column(c).to_numpy() for c in ("sign", "i", "j"))
             key, label, n, own = (rows.column(c).to_numpy() for c in ("key", "label", "n", "own"))
-            bits = _bits(rows.column("sketch").combine_chunks())
+            bits = _Sketches(rows.column("sketch"))
             left, step = np.arange(len(sign)), 0
             while len(left):
                 step += 1
@@ -220,7 +246,7 @@ def _pairs_in_blocks(percent: int):
                 # Two rows of one sub-block meet in the block's own comparison alone.
                 ask = (label[left] != label[right]) & ((own[left] != own[right]) | (i[left] == j[left]))
                 a, b = left[ask], right[ask]
-                ok = _may_link(n[a], bits[a], n[b], bits[b], percent)
+                ok = _may_link(n[a], n[b], lambda at: bits.differ(a[at], bits, b[at]), percent)
                 if ok.any():
                     yield pa.RecordBatch.from_arrays([pa.array(np.maximum(key[a[ok]], key[b[ok]])),
                                                       pa.array(np.minimum(key[a[ok]], key[b[ok]]))], names=["a", "b"])
@@ -294,9 +320,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The truly similar ones among stored candidate pairs ``(a, b)`` of sets."""
-        wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(sets.select("key", "doc_id"), "key")
+        wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        # Stored, so that Spark sees how large it is: few enough ids spare a shuffle of all texts.
+        wanted = stored(wanted.join(sets.select("key", "doc_id"), "key").select("doc_id").distinct(), f"{name}_ids")
         # Repeated ids may carry other texts, so the set is looked up by its identity after hashing.
-        grams = (texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+        grams = (texts.join(wanted, "doc_id", "left_semi")
                  .mapInArrow(_full_sets(width), "key long, grams binary").dropDuplicates(["key"]))
         grams = stored(grams, f"{name}_grams")
         both = (pairs.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("ga")), "a")
