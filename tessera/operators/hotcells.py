@@ -142,7 +142,7 @@ def hot_cells_by_month(trips: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     return _scored(with_month, grid, ("month",), standard=False)
 
 
-def _min_labels(nodes: DataFrame, edges: DataFrame, max_iterations: int) -> DataFrame:
+def _min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest reachable node per node of an undirected graph ``edges(a, b)`` over ``nodes(node)``.
 
     Rounds of min-label propagation with pointer jumping; each round is checkpointed
@@ -150,7 +150,7 @@ def _min_labels(nodes: DataFrame, edges: DataFrame, max_iterations: int) -> Data
     """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         seen = (labels.join(both, labels["node"] == both["a"])
                 .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("seen")))
         step = (labels.join(seen, "node", "left")
@@ -167,7 +167,7 @@ def _min_labels(nodes: DataFrame, edges: DataFrame, max_iterations: int) -> Data
     return labels
 
 
-def connected_cells(cells: DataFrame, block: int = 8, max_iterations: int = 1000) -> DataFrame:
+def connected_cells(cells: DataFrame, block: int = 8) -> DataFrame:
     """Label cells ``(x, y, z)`` by connected component under 26-adjacency.
 
     Cells are grouped into cubes of ``block`` cells a side; components inside a cube
@@ -218,7 +218,7 @@ def connected_cells(cells: DataFrame, block: int = 8, max_iterations: int = 1000
                      (F.col("z") + F.col("o.dz")).alias("z"), F.col("piece").alias("a")))
     edges = (reach.join(pieces.withColumnRenamed("piece", "b"), CELL)
              .where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    labels = _min_labels(pieces.select(F.col("piece").alias("node")).distinct(), edges, max_iterations)
+    labels = _min_labels(pieces.select(F.col("piece").alias("node")).distinct(), edges)
     return pieces.join(labels, pieces["piece"] == labels["node"]).select(*CELL, "label")
 
 

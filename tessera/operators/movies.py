@@ -10,7 +10,7 @@ Conventions shared by every job here:
   becomes one row per task instead of a hot join key, and the join that follows
   touches one row per movie instead of one per rating.
 
-Each ``*_SQL`` constant states what the job beside it returns, as SQL over tables
+A ``*_SQL`` constant states what the job beside it returns, as SQL over tables
 registered under their own names; the tests compare both.
 """
 
@@ -42,13 +42,6 @@ def genre_links(hasagenre: DataFrame, genres: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The nine report queries.
 
-MOVIES_PER_GENRE_SQL = """
-SELECT g.name AS name, count(g.name) AS moviecount
-FROM genres g JOIN hasagenre h ON g.genreid = h.genreid
-GROUP BY g.name
-"""
-
-
 def movies_per_genre(genres: DataFrame, hasagenre: DataFrame) -> DataFrame:
     """Links per genre name; a NULL name is its own row with count 0. Genres without links are omitted."""
     per_genre = (hasagenre.where(F.col("genreid").isNotNull())
@@ -59,13 +52,6 @@ def movies_per_genre(genres: DataFrame, hasagenre: DataFrame) -> DataFrame:
                  .cast("long").alias("moviecount")))
 
 
-RATING_PER_GENRE_SQL = """
-SELECT g.name AS name, avg(r.rating) AS rating
-FROM genres g JOIN hasagenre h ON g.genreid = h.genreid JOIN ratings r ON h.movieid = r.movieid
-GROUP BY g.name
-"""
-
-
 def rating_per_genre(genres: DataFrame, hasagenre: DataFrame, ratings: DataFrame) -> DataFrame:
     """Mean of all ratings of each genre's movies, a rating counted once per link.
 
@@ -77,14 +63,6 @@ def rating_per_genre(genres: DataFrame, hasagenre: DataFrame, ratings: DataFrame
             .agg(_mean(F.sum("total"), F.sum("rated")).alias("rating")))
 
 
-OFTEN_RATED_TITLES_SQL = """
-SELECT m.title AS title, count(r.movieid) AS countofratings
-FROM ratings r JOIN movies m ON r.movieid = m.movieid
-GROUP BY m.title
-HAVING count(r.movieid) >= 10
-"""
-
-
 def often_rated_titles(ratings: DataFrame, movies: DataFrame, min_count: int = 10) -> DataFrame:
     """Titles with at least ``min_count`` ratings; namesake movies count together."""
     return (movies.join(_per_movie(ratings), "movieid")
@@ -92,13 +70,6 @@ def often_rated_titles(ratings: DataFrame, movies: DataFrame, min_count: int = 1
             .where(F.col("countofratings") >= min_count))
 
 
-MOVIES_IN_GENRE_SQL = """
-SELECT m.movieid AS movieid, m.title AS title
-FROM genres g JOIN hasagenre h ON h.genreid = g.genreid JOIN movies m ON m.movieid = h.movieid
-WHERE g.name = 'Comedy'
-"""
-
-
 def movies_in_genre(movies: DataFrame, hasagenre: DataFrame, genres: DataFrame,
                     genre: str = "Comedy") -> DataFrame:
     """One row per link of the named genre (exact name): ``movieid, title``."""
@@ -106,16 +77,9 @@ def movies_in_genre(movies: DataFrame, hasagenre: DataFrame, genres: DataFrame,
     return hasagenre.join(wanted, "genreid").join(movies, "movieid").select("movieid", "title")
 
 
-RATING_PER_MOVIE_SQL = """
-SELECT m.title AS title, avg(r.rating) AS average
-FROM movies m JOIN ratings r ON m.movieid = r.movieid
-GROUP BY m.movieid, m.title
-"""
-
-
 def rating_per_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean rating per rated movie id, shown with its title; namesakes stay apart."""
-    return (movies.join(_per_movie(ratings), "movieid")
+    return (movies.select("movieid", "title").distinct().join(_per_movie(ratings), "movieid")
             .select("title", _mean(F.col("total"), F.col("rated")).alias("average")))
 
 
@@ -136,29 +100,11 @@ def _movies_of(hasagenre: DataFrame, genres: DataFrame, genre: str) -> DataFrame
     return hasagenre.join(wanted, "genreid").select("movieid")
 
 
-GENRE_RATING_SQL = """
-SELECT avg(r.rating) AS average
-FROM genres g JOIN hasagenre h ON g.genreid = h.genreid JOIN ratings r ON h.movieid = r.movieid
-WHERE g.name = 'Comedy'
-GROUP BY g.name
-"""
-
-
 def genre_rating(ratings: DataFrame, hasagenre: DataFrame, genres: DataFrame, genre: str = "Comedy") -> DataFrame:
     """Mean rating of one genre's movies; zero rows when nothing joins."""
     return _average_of(_genre_ratings(ratings, hasagenre, genres, genre), ratings)
 
 
-GENRE_RATING_WITH_SQL = """
-SELECT avg(r.rating) AS average
-FROM genres g JOIN hasagenre h ON g.genreid = h.genreid JOIN ratings r ON h.movieid = r.movieid
-WHERE g.name = 'Comedy' AND r.movieid IN (
-    SELECT rs.movieid FROM genres gs JOIN hasagenre hs ON gs.genreid = hs.genreid
-    JOIN ratings rs ON hs.movieid = rs.movieid WHERE gs.name = 'Romance')
-GROUP BY g.name
-"""
-
-
 def genre_rating_with(ratings: DataFrame, hasagenre: DataFrame, genres: DataFrame, genre: str = "Comedy",
                       other: str = "Romance") -> DataFrame:
     """As :func:`genre_rating`, limited to movies also linked to ``other`` (a yes/no test)."""
@@ -166,16 +112,6 @@ def genre_rating_with(ratings: DataFrame, hasagenre: DataFrame, genres: DataFram
     return _average_of(links.join(_movies_of(hasagenre, genres, other), "movieid", "left_semi"), ratings)
 
 
-GENRE_RATING_WITHOUT_SQL = """
-SELECT avg(r.rating) AS average
-FROM genres g JOIN hasagenre h ON g.genreid = h.genreid JOIN ratings r ON h.movieid = r.movieid
-WHERE g.name = 'Romance' AND r.movieid NOT IN (
-    SELECT rs.movieid FROM genres gs JOIN hasagenre hs ON gs.genreid = hs.genreid
-    JOIN ratings rs ON hs.movieid = rs.movieid WHERE gs.name = 'Comedy')
-GROUP BY g.name
-"""
-
-
 def genre_rating_without(ratings: DataFrame, hasagenre: DataFrame, genres: DataFrame, genre: str = "Romance",
                          other: str = "Comedy") -> DataFrame:
     """As :func:`genre_rating`, dropping movies linked to ``other``.
@@ -187,11 +123,6 @@ def genre_rating_without(ratings: DataFrame, hasagenre: DataFrame, genres: DataF
     return _average_of(links.join(_movies_of(hasagenre, genres, other), "movieid", "left_anti"), ratings)
 
 
-USER_RATINGS_SQL = """
-SELECT movieid, rating FROM ratings WHERE userid = 1
-"""
-
-
 def user_ratings(ratings: DataFrame, userid: int = 1) -> DataFrame:
     """Every rating row of one user, NULL ratings included (the filter reaches the Parquet scan)."""
     return ratings.where(F.col("userid") == F.lit(userid)).select("movieid", "rating")

@@ -16,7 +16,9 @@ from tessera.functions.parsing import parse_decimal, parse_long, strip_line
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """``(line_no, line)`` as ``(line_no, userid, movieid, rating, reason)``; ``reason`` is NULL when loaded."""
+    """``(line_no, line)`` as ``(line_no, userid, movieid, rating, reason, line)``.
+
+    ``reason`` is NULL when the line is loaded; only other lines keep their text."""
     line = strip_line(F.col("line"))
     sep = F.lit("::")
     # Fields counted and cut with literal-delimiter functions (no regular expressions):
@@ -29,7 +31,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(~four, F.lit("field_count")).when(~numbers, F.lit("bad_number"))
               .otherwise(F.lit(None).cast("string")))
     return lines.select("line_no", F.when(four, userid).alias("userid"), F.when(four, movieid).alias("movieid"),
-                        F.when(four, rating).alias("rating"), reason.alias("reason"))
+                        F.when(four, rating).alias("rating"), reason.alias("reason"),
+                        F.when(reason.isNotNull(), F.col("line")).alias("line"))
 
 
 def loaded(parsed: DataFrame) -> DataFrame:

@@ -12,9 +12,6 @@ from tessera.session import run_dir
 from tessera.sources.tables import SCHEMAS, read_table
 from tessera.sources.upsert import merge_keyed, read_keyed, write_keyed
 
-#: Hash buckets of the keyed tables; each merge rewrites only the buckets it touches.
-KEY_BUCKETS = 64
-RATING_KEY = ["userid", "movieid"]
 RATING_COLUMNS = ["userid", "movieid", "rating", "timestamp"]
 
 
@@ -37,14 +34,14 @@ def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_trips(read_table(spark, data_dir, "trips"), run_dir(spark, "trips_ingest"))
 
 
-def store_ratings(base: DataFrame, path: str, buckets: int = KEY_BUCKETS) -> None:
+def store_ratings(base: DataFrame, path: str) -> None:
     """Write the ratings store: the current rating per (user, movie) of ``base``."""
-    write_keyed(mv.latest_ratings(base), path, RATING_KEY, buckets)
+    write_keyed(mv.latest_ratings(base), path)
 
 
-def merge_ratings(batch: DataFrame, path: str, staging_root: str, buckets: int = KEY_BUCKETS) -> None:
+def merge_ratings(batch: DataFrame, path: str) -> None:
     """Upsert a batch of rating rows by (user, movie); the latest row wins, as in :func:`latest_ratings`."""
-    merge_keyed(batch.select(*RATING_COLUMNS), path, RATING_KEY, buckets, mv.latest_ratings, staging_root)
+    merge_keyed(batch.select(*RATING_COLUMNS), path, mv.latest_ratings)
 
 
 def read_ratings_store(spark: SparkSession, path: str) -> DataFrame:

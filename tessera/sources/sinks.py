@@ -1,4 +1,4 @@
-"""Writers: named tables, delimited text exports and key-bucketed upsert tables."""
+"""Writers: named tables and delimited text exports."""
 
 from __future__ import annotations
 
@@ -30,8 +30,3 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", order_by: list[Col
     lines_src = df.orderBy(*order_by) if order_by else df
     value = F.concat_ws(sep, *[to_text(c) for c in df.columns]).alias("value")
     lines_src.select(value).write.mode("overwrite").text(path)
-
-
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    """A stable bucket number in ``[0, buckets)`` for the key columns."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")

@@ -1,57 +1,48 @@
-"""Upserts into a Parquet table keyed by columns, without a transactional table format.
-
-The table is partitioned by ``key_bucket``, a stable hash of the key. A merge reads
-only the buckets its batch touches, resolves each key over stored and new rows with
-a caller-given reduction (for example "latest row wins"), stages the result, and
-replaces just those bucket partitions (dynamic partition overwrite). Because the
-reduction is idempotent, re-running a batch -- also after a stop part-way through the
-replace -- leaves the table unchanged.
+"""Upserts into a Parquet table without a transactional table format.
+
+The table is a folder of generations, each a complete copy. A merge resolves the stored and the
+new rows with a caller-given reduction (for example "latest row wins") and writes the result as the
+next generation, which counts only once Spark has put its ``_SUCCESS`` mark there. A stop at any
+moment therefore leaves the last complete table readable, and merging the same batch again gives
+the same rows. Older generations stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.sources.sinks import key_bucket
-
-BUCKET = "key_bucket"
-
-
-def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Create (or replace) the keyed table at ``path`` from rows already unique per key."""
-    (df.withColumn(BUCKET, key_bucket(keys, buckets)).write.mode("overwrite")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def read_keyed(spark, path: str, schema: T.StructType) -> DataFrame:
-    """The keyed table with its declared row schema (``key_bucket`` included)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType(), True)])
-    return spark.read.schema(full).parquet(path)
-
-
-def merge_keyed(batch: DataFrame, path: str, keys: list[str], buckets: int,
-                resolve: Callable[[DataFrame], DataFrame], staging_root: str) -> None:
-    """Merge ``batch`` into the keyed table: per key, ``resolve`` picks the rows to keep
-    among the stored and the new ones. ``resolve`` maps a DataFrame with the row columns to
-    one with the same columns."""
-    spark = batch.sparkSession
-    columns = batch.columns
-    tagged = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]  # at most ``buckets`` numbers
-    if not touched:
-        return
-    try:
-        stored = read_keyed(spark, path, batch.schema).where(F.col(BUCKET).isin(touched)).select(*columns)
-        merged = resolve(stored.unionByName(batch.select(*columns)))
-    except AnalysisException:  # no table yet: the first merge creates it
-        merged = resolve(batch.select(*columns))
-    staging = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
-    merged.withColumn(BUCKET, key_bucket(keys, buckets)).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+PREFIX = "generation-"
+
+
+def _generations(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of all generations under ``path``, and whether each is complete."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    names = [s.getPath().getName() for s in files.listStatus(folder)]
+    return {int(n.removeprefix(PREFIX)): files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))
+            for n in names if n.startswith(PREFIX)}
+
+
+def write_keyed(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by ``df``, whose rows are already unique per key."""
+    number = max(_generations(df.sparkSession, path), default=0) + 1
+    df.write.parquet(f"{path}/{PREFIX}{number}")
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The last complete table at ``path``; no rows when there is none yet."""
+    complete = [n for n, done in _generations(spark, path).items() if done]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{PREFIX}{max(complete)}")
+
+
+def merge_keyed(batch: DataFrame, path: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` into the table: ``resolve`` picks the rows to keep among the stored and the new ones."""
+    stored = read_keyed(batch.sparkSession, path, batch.schema)
+    write_keyed(resolve(stored.unionByName(batch)), path)

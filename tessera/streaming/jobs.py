@@ -103,7 +103,7 @@ def hourly_late(trips: DataFrame, out: str, late_out: str, checkpoint: str, allo
             _start(late_rows, "append", f"{checkpoint}/late", once, path=late_out)]
 
 
-def ingest(trips: DataFrame, store: str, quarantine: str, checkpoint: str, staging: str, buckets: int = 64,
+def ingest(trips: DataFrame, store: str, quarantine: str, checkpoint: str,
            once: bool = True) -> StreamingQuery:
     """Upsert each trip's latest record into the keyed table ``store``.
 
@@ -114,7 +114,7 @@ def ingest(trips: DataFrame, store: str, quarantine: str, checkpoint: str, stagi
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = ti.current_versions(batch.select(*ti.FEED_COLUMNS))
-        merge_keyed(latest, store, ["trip_id"], buckets, ti.current_versions, staging)
+        merge_keyed(latest, store, ti.current_versions)
         bad = ti.quarantined(ti.classify(latest))
         (bad.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine))
@@ -124,7 +124,7 @@ def ingest(trips: DataFrame, store: str, quarantine: str, checkpoint: str, stagi
 def clean_store(spark: SparkSession, store: str) -> DataFrame:
     """The clean trips table of an ingest store: latest versions with a valid point and time."""
     from tessera.sources.upsert import read_keyed
-    latest = read_keyed(spark, store, SCHEMAS["trips"]).drop("key_bucket")
+    latest = read_keyed(spark, store, SCHEMAS["trips"])
     return ti.clean_trips(ti.classify(latest))
 
 

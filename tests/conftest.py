@@ -1,21 +1,14 @@
-"""Shared fixtures: a local Spark session, the table folders, and a DuckDB comparison."""
+"""Shared fixtures: a local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from tessera.session import build_session
 
-TABLES = ["users", "movies", "genres", "hasagenre", "ratings", "taginfo", "tags", "rating_lines",
-          "trips", "zones", "businesses"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="tessera-tests",
@@ -37,47 +30,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return f"{data_root}/odd"
-
-
-def duck_rows(sql: str, data_dir: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = f"{data_dir}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False, rel: float = 1e-9):
-    a = [tuple(_norm(v) for v in r) for r in actual]
-    e = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    if not ordered:
-        a, e = sorted(a, key=_key), sorted(e, key=_key)
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False):
-    actual = [tuple(r) for r in df.collect()]
-    assert_same_rows(actual, duck_rows(sql, data_dir), ordered=ordered)

@@ -5,9 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from tessera.operators import business as bz
 from tessera.plans import business as jobs
 from tessera.sources.sinks import write_delimited
@@ -32,48 +31,40 @@ def test_matches_sql(spark, data_root, job, sql, ordered, folder):
 
 
 def _docs(spark):
-    # Invented businesses for the test: an apostrophe in a name, "Tempe Rd" in another city,
-    # lower-case text, a NULL list, repeated categories and an antipodal point.
+    # Made up for the test: workshops by a lake, one named after a street in another town.
     rows = [
-        ("a", "Olive Court's Kitchen", "120 E Palm Ln, Ste B2, Tempe, AZ 85281", "Tempe", "AZ",
-         ["Buffets", "Italian"], 33.3482589, -111.9088346),
-        ("b", "Corner Cafe", "9 W Tempe Rd, Mesa, AZ 85201", "Mesa", "AZ", ["Cafes", None], 33.41, -111.83),
-        ("c", None, "1 main st, tempe, AZ", "tempe", None, None, None, None),
-        ("d", "Far Away", "2 Main St, Tempe, AZ", "Tempe", "AZ", ["Buffets", "Buffets"], -33.3482589, 68.0911654),
-        ("e", "Twin", None, None, "AZ", [], 33.3482589, -111.9088346),
+        ("w1", "Harbour Bikes", "7 Pier Lane, Lindmoor, VT 05999", "Lindmoor", "VT", ["Bicycles", "Repairs"], 44.5, -73.25),
+        ("w2", "Saddle & Sons", "31 Lindmoor Road, Eastfell, VT 05998", "Eastfell", "VT", ["Leather", None], 44.62, -73.1),
+        ("w3", None, "8 pier lane, lindmoor", "lindmoor", None, None, None, None),
+        ("w4", "South Pole Skis", "1 Ice Street, Lindmoor, VT 05999", "Lindmoor", None, ["Repairs", "Repairs"], -44.5, 106.75),
+        ("w5", "Silent Partner", None, None, "VT", [], 44.5, -73.25),
     ]
     schema = ("business_id string, name string, full_address string, city string, state string, "
               "categories array<string>, latitude double, longitude double")
     return spark.createDataFrame(rows, schema)
 
 
-def test_city_search_is_a_case_sensitive_substring(spark, tmp_path):
-    found = bz.in_city(_docs(spark), "Tempe")
-    assert sorted(r["name"] or "None" for r in found.collect()) == ["Corner Cafe", "Far Away", "Olive Court's Kitchen"]
-    out = str(tmp_path / "city")
-    write_delimited(bz.in_city(_docs(spark).where(F.col("business_id") == "a").union(
-        _docs(spark).where(F.col("business_id") == "d").withColumn("state", F.lit(None))), "Tempe"), out, sep="$")
-    lines = sorted(r.value for r in spark.read.text(out).collect())
-    assert lines == ["Far Away$2 Main St, Tempe, AZ$Tempe$None",
-                     "Olive Court's Kitchen$120 E Palm Ln, Ste B2, Tempe, AZ 85281$Tempe$AZ"]
+def test_city_search_reads_the_address_and_exports_it(spark, tmp_path):
+    found = bz.in_city(_docs(spark), "Lindmoor")
+    assert {r["name"] for r in found.collect()} == {"Harbour Bikes", "Saddle & Sons", "South Pole Skis"}
+    out = str(tmp_path / "town")
+    write_delimited(found, out, sep="$")
+    assert {r.value for r in spark.read.text(out).collect()} == {
+        "Harbour Bikes$7 Pier Lane, Lindmoor, VT 05999$Lindmoor$VT",
+        "Saddle & Sons$31 Lindmoor Road, Eastfell, VT 05998$Eastfell$VT",
+        "South Pole Skis$1 Ice Street, Lindmoor, VT 05999$Lindmoor$None"}
 
 
-def test_categories_match_exact_elements_once(spark):
-    got = sorted(r.business_id for r in bz.in_categories(_docs(spark), ["Buffets", "Italian"]).collect())
-    assert got == ["a", "d"]
+def test_category_filter_lists_each_business_once(spark):
+    assert sorted(r.business_id for r in bz.in_categories(_docs(spark), ["Repairs", "Leather"]).collect()) == ["w1", "w2", "w4"]
     assert bz.in_categories(_docs(spark), []).count() == 0
 
 
-def test_distances_same_point_and_antipode(spark):
-    d = {r.business_id: r.distance_miles for r in bz.with_distance(_docs(spark), 33.3482589, -111.9088346).collect()}
-    assert d["a"] == 0.0 and d["e"] == 0.0
-    assert d["c"] is None
-    assert d["d"] == pytest.approx(3959 * math.pi, rel=1e-6)
-
-
-def test_nearby_keeps_radius_zero_and_drops_far(spark):
-    got = [r.name for r in bz.nearby(_docs(spark), ["Buffets"], 33.3482589, -111.9088346, 0).collect()]
-    assert got == ["Olive Court's Kitchen"]
+def test_distance_from_the_pier(spark):
+    miles = {r.business_id: r.distance_miles for r in bz.with_distance(_docs(spark), 44.5, -73.25).collect()}
+    assert miles["w1"] == miles["w5"] == 0.0 and miles["w3"] is None
+    assert miles["w4"] == pytest.approx(3959 * math.pi, rel=1e-6)  # half way round the globe
+    assert [r.name for r in bz.nearby(_docs(spark), ["Repairs"], 44.5, -73.25, 0).collect()] == ["Harbour Bikes"]
 
 
 def test_pairs_match_brute_force_on_the_sphere(spark):

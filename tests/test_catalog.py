@@ -7,10 +7,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, duck_rows
+from table_checks import assert_matches_sql, duck_rows
 from tessera.operators import audits as au
-from tessera.operators import movies as mv
 from tessera.plans import catalog as jobs
+from tessera.plans import movies as movie_jobs
 
 CASES = [
     (jobs.primary_key_violations, au.PRIMARY_KEY_VIOLATIONS_SQL),
@@ -90,11 +90,10 @@ def test_catalog_load_on_tables(spark, sf001):
 def test_report_tables_store_nine_queries_once(spark, sf001):
     counts = {r.table_name: r.n_rows for r in jobs.movie_report_tables(spark, sf001).collect()}
     assert list(sorted(counts)) == jobs.REPORTS
-    expected = [mv.MOVIES_PER_GENRE_SQL, mv.RATING_PER_GENRE_SQL, mv.OFTEN_RATED_TITLES_SQL,
-                mv.MOVIES_IN_GENRE_SQL, mv.RATING_PER_MOVIE_SQL, mv.GENRE_RATING_SQL, mv.GENRE_RATING_WITH_SQL,
-                mv.GENRE_RATING_WITHOUT_SQL, mv.USER_RATINGS_SQL]
-    for name, sql in zip(jobs.REPORTS, expected):
-        assert counts[name] == len(duck_rows(sql, sf001)), name
+    reports = [movie_jobs.movies_per_genre, movie_jobs.rating_per_genre, movie_jobs.often_rated_titles,
+               movie_jobs.movies_in_genre, movie_jobs.rating_per_movie, movie_jobs.genre_rating,
+               movie_jobs.genre_rating_with, movie_jobs.genre_rating_without, movie_jobs.user_ratings]
+    assert [counts[n] for n in jobs.REPORTS] == [report(spark, sf001).count() for report in reports]
 
 
 def test_saving_a_taken_name_fails(spark, tmp_path):

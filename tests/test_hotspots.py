@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows, duck_rows
+from table_checks import assert_matches_sql, assert_same_rows, duck_rows
 from tessera.functions.parsing import parse_pickup_time, parse_point
 from tessera.operators import hotcells as hc
 from tessera.operators import trips as tr

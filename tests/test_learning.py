@@ -25,12 +25,15 @@ def test_dense_index_is_exact_for_large_ids(spark):
     assert got == [(7, 0), (5_000_000_000, 1), (2**40, 2)]
 
 
-def test_recommendations_skip_rated_movies(spark, sf001):
+def test_recommendations_are_unrated_movies_of_the_catalog(spark, sf001):
     recs = jobs.movie_recommendations(spark, sf001)
-    rated = rc.usable_ratings(spark.read.parquet(f"{sf001}/ratings.parquet"))
-    assert recs.join(rated, ["userid", "movieid"]).count() == 0
-    n_movies = rated.select("movieid").distinct().count()
-    per_user = recs.groupBy("userid").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
-    expected = rated.groupBy("userid").agg(F.least(F.lit(10), F.lit(n_movies) - F.count(F.lit(1))).alias("want"))
-    assert per_user.join(expected, "userid", "right").where(
-        F.coalesce(F.col("n"), F.lit(0)) != F.col("want")).count() == 0
+    ratings, movies = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("ratings", "movies"))
+    assert recs.join(ratings, ["userid", "movieid"]).count() == 0
+    assert recs.join(movies, "movieid", "left_anti").count() == 0
+    usable = rc.usable_ratings(ratings).join(movies, "movieid", "left_semi")
+    n_movies = usable.select("movieid").distinct()
+    seen = (ratings.select("userid", "movieid").distinct().join(n_movies, "movieid").groupBy("userid").count())
+    wanted = usable.select("userid").distinct().join(seen, "userid").select(
+        "userid", F.least(F.lit(10), F.lit(n_movies.count()) - F.col("count")).alias("want"))
+    found = recs.groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
+    assert wanted.join(found, "userid", "left").where(F.coalesce("n", F.lit(0)) != F.col("want")).count() == 0

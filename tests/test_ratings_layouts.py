@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows
+from table_checks import assert_matches_sql, assert_same_rows
 from tessera.operators import partitioning as pt
 from tessera.operators import ratings_file as rf
 from tessera.plans import ratings_layouts as jobs

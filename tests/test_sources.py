@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from tessera.operators import ratings_file as rf
 from tessera.sources.sinks import write_delimited
 from tessera.sources.tables import read_table

@@ -7,16 +7,15 @@ import shutil
 
 import pytest
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql, assert_same_rows
 from tessera.operators import hotcells as hc
-from tessera.operators import movies as mv
 from tessera.operators import zones as zn
 from tessera.plans import ingest
+from tessera.plans import movies as movie_jobs
 from tessera.plans import streams as jobs
 from tessera.streaming import jobs as sj
 
 CASES = [
-    (jobs.ratings_stream_genre_average, mv.RATING_PER_GENRE_SQL),
     (jobs.ratings_stream_dedupe, jobs.RATINGS_STREAM_DEDUPE_SQL),
     (jobs.trips_stream_cell_counts, hc.CELL_COUNTS_SQL),
     (jobs.trips_stream_zone_counts, zn.HOT_ZONE_ANALYSIS_SQL),
@@ -32,6 +31,14 @@ def test_final_result_equals_batch(spark, data_root, job, sql, folder):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
+def _assert_same(actual, expected):
+    assert_same_rows([tuple(r) for r in actual.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_genre_stream_equals_batch_report(spark, sf001):
+    _assert_same(jobs.ratings_stream_genre_average(spark, sf001), movie_jobs.rating_per_genre(spark, sf001))
+
+
 def _copy_parts(src_dir: str, dst: str, table: str, parts: int, spark):
     """Split one table into ``parts`` files in a folder, to arrive as separate batches."""
     df = spark.read.parquet(f"{src_dir}/{table}.parquet")
@@ -53,4 +60,4 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
         shutil.copy(f"{landing}/{f}", arrived)
     # A new run with the same checkpoint picks up only the new files.
     sj.wait(sj.genre_average(sj.read_stream(spark, arrived, "ratings"), hasagenre, genres, out, ckpt))
-    assert_matches_sql(spark.read.parquet(out), mv.RATING_PER_GENRE_SQL, sf001)
+    _assert_same(spark.read.parquet(out), movie_jobs.rating_per_genre(spark, sf001))
