@@ -248,9 +248,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns = "segment int, once binary, often binary, counts binary"
     parts = trained.mapInArrow(_count_pairs(segment_bits), columns).unionAll(
         words.mapInArrow(_segment_words(segment_bits), columns))
-    filter_rows = parts.groupBy("segment").applyInArrow(_build_segment(cells, unit), "segment int, bits binary").collect()
+    built = parts.groupBy("segment").applyInArrow(_build_segment(cells, unit), "segment int, bits binary")
+    built.write.parquet(f"{root}/filter")  # read back piece by piece: the driver holds the filter only once
     bits = np.zeros((1 << segment_bits, cells // 8), dtype=np.uint8)
-    for segment, packed in filter_rows:
+    for segment, packed in spark.read.schema("segment int, bits binary").parquet(f"{root}/filter").toLocalIterator():
         bits[segment] = np.frombuffer(packed, np.uint8)
     bits = bits.reshape(-1)
 
@@ -260,6 +261,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     model = spark.sparkContext.broadcast((bits, (segment_bits, cells, unit), hashes[order],
                                           common.column("n").to_numpy()[order].astype(np.float64)))
     texts.mapInArrow(_score(model, total, unseen), _SCORED).write.parquet(f"{root}/scored")
+    model.destroy()  # the scores are stored
     scored = spark.read.schema(_SCORED).parquet(f"{root}/scored")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
             .agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_log")))
