@@ -96,9 +96,10 @@ def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     names = {c: fresh_name(docs, f"plan_{c}") for c in plan.columns}
     plan = plan.select(*[F.col(c).alias(n) for c, n in names.items()])
     p = {c: F.col(n) for c, n in names.items()}
-    return docs.join(plan, source.eqNullSafe(p["plan_source"])).select(
+    counted = fresh_name(docs, "n_words")  # counted before the join, which then need not carry texts nobody asks for
+    return docs.withColumn(counted, n_tokens.cast("long")).join(plan, source.eqNullSafe(p["plan_source"])).select(
         *[F.col(f"`{c}`") for c in docs.columns],
-        F.struct(n_tokens.cast("long").alias("n_tokens"), p["weight"].alias("weight"), p["repeats"].alias("repeats"),
+        F.struct(F.col(counted).alias("n_tokens"), p["weight"].alias("weight"), p["repeats"].alias("repeats"),
                  (F.floor(p["repeats"]) + (spot <= p["until"]).cast("long")).cast("long").alias("copies"),
                  spot.alias("spot"), p["until"].alias("until")).alias(out))
 
