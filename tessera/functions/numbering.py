@@ -1,46 +1,39 @@
 """Exact global row numbers without a single-partition window.
 
-``row_number()`` over an unpartitioned window moves every row into one task. Here
-the leading order key is cut into ranges at approximate quantiles (fixed once as
-literals), each range is numbered by its own task, and each range's start offset
-comes from a per-range count. Only one number per range reaches the driver.
+``row_number()`` over an unpartitioned window moves every row into one task. Here the rows
+are range-partitioned and sorted by the whole order key, so one large file or one repeated
+leading value still spreads over many tasks. The sorted rows are checkpointed, which fixes
+their places; a row's number is its place in its partition plus the rows of the partitions before.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
 
-def _range_index(value: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    """Balanced CASE tree: the index of the range holding ``value`` (``log2`` tests)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(value < F.lit(bounds[mid]), _range_index(value, bounds, lo, mid)).otherwise(
-        _range_index(value, bounds, mid + 1, hi))
+#: ``monotonically_increasing_id`` keeps the partition above this many bits of row position.
+POSITION_BITS = 33
 
 
 def global_row_number(df: DataFrame, order_by: list[str], name: str = "row_number",
                       ranges: int | None = None) -> DataFrame:
-    """Add ``name``, the 1-based position of each row in ``order_by`` order.
+    """Add ``name``, the 1-based position of each row in ``order_by`` order (NULLs first).
 
-    The first ``order_by`` column must be numeric and non-NULL. Rows equal in every
-    ``order_by`` column get distinct but arbitrary positions among themselves.
+    Rows equal in every ``order_by`` column get distinct but arbitrary positions among
+    themselves. ``ranges`` sets the number of partitions; by default the session's shuffle
+    partitions count, so it grows with the cluster's settings.
     """
-    lead = order_by[0]
-    if ranges is None:
-        ranges = max(2, df.rdd.getNumPartitions())
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(lead, probs, 0.001))) if probs else []
-    rid = _range_index(F.col(lead), bounds, 0, len(bounds)) if bounds else F.lit(0)
-    ranged = df.withColumn("_range", rid)
-    counts = dict(ranged.groupBy("_range").count().collect())
-    sizes = [counts.get(i, 0) for i in range(len(bounds) + 1)]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1)
-    window = Window.partitionBy("_range").orderBy(*order_by)
-    return (ranged.withColumn(name, F.row_number().over(window).cast("long") + offset_col)
-            .drop("_range"))
+    checkpoint_root(df.sparkSession)
+    spread = df.repartitionByRange(ranges, *order_by) if ranges else df.repartitionByRange(*order_by)
+    placed = (spread.sortWithinPartitions(*order_by).checkpoint()
+              .withColumn("_place", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_place", POSITION_BITS)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: small enough for one window task and for a broadcast.
+    starts = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    position = F.col("_place") - F.shiftleft("_part", POSITION_BITS)
+    return (placed.join(F.broadcast(starts), "_part")
+            .withColumn(name, F.col("_start") + position + 1).drop("_part", "_place", "_start"))

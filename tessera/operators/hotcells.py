@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.graphs import smallest_reachable
 from tessera.functions.grid import STUDY_GRID, Grid, offsets_3d
 from tessera.functions.parsing import parse_pickup_time
 from tessera.operators.trips import CELL_COUNTS_CTE, binned
@@ -142,31 +143,6 @@ def hot_cells_by_month(trips: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     return _scored(with_month, grid, ("month",), standard=False)
 
 
-def _min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest reachable node per node of an undirected graph ``edges(a, b)`` over ``nodes(node)``.
-
-    Rounds of min-label propagation with pointer jumping; each round is checkpointed
-    (cutting lineage) and carries the previous label so the stop test reads only it.
-    """
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        seen = (labels.join(both, labels["node"] == both["a"])
-                .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("seen")))
-        step = (labels.join(seen, "node", "left")
-                .select("node", F.col("label").alias("prev"),
-                        F.least("label", F.coalesce("seen", "label")).alias("label")))
-        jump = step.select(F.col("node").alias("target"), F.col("label").alias("label_of_label"))
-        jumped = (step.join(jump, step["label"] == jump["target"], "left")
-                  .select("node", "prev", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-                  .checkpoint())
-        changed = jumped.where(F.col("label") != F.col("prev")).limit(1).count()
-        labels = jumped.drop("prev")
-        if changed == 0:
-            break
-    return labels
-
-
 def connected_cells(cells: DataFrame, block: int = 8) -> DataFrame:
     """Label cells ``(x, y, z)`` by connected component under 26-adjacency.
 
@@ -218,7 +194,7 @@ def connected_cells(cells: DataFrame, block: int = 8) -> DataFrame:
                      (F.col("z") + F.col("o.dz")).alias("z"), F.col("piece").alias("a")))
     edges = (reach.join(pieces.withColumnRenamed("piece", "b"), CELL)
              .where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    labels = _min_labels(pieces.select(F.col("piece").alias("node")).distinct(), edges)
+    labels = smallest_reachable(pieces.select(F.col("piece").alias("node")).distinct(), edges)
     return pieces.join(labels, pieces["piece"] == labels["node"]).select(*CELL, "label")
 
 

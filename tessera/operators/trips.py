@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import STUDY_GRID, Grid
 from tessera.functions.parsing import parse_pickup_time, parse_point
+from tessera.functions.sessions import number_sessions, time_slot
 
 
 def with_parsed(trips: DataFrame) -> DataFrame:
@@ -125,33 +126,21 @@ def trip_hourly_volume(trips: DataFrame) -> DataFrame:
 def taxi_shift_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each taxi's distinct valid pickup times into sessions at gaps over ``gap_minutes``.
 
-    One taxi may hold a large share of all rows, so no window sorts a whole taxi.
-    Sessions are first cut within (taxi, pickup date), in parallel across days; repeated
-    times sit next to each other in that order and are skipped there, so no separate
-    distinct pass is needed, and the per-day aggregate reuses the window's partitioning.
-    The per-day sessions -- bounded by time rather than by rows -- are then joined
-    across midnight with a second, much smaller window per taxi.
+    Repeated times are counted once, map-side; see :mod:`tessera.functions.sessions` for how a taxi
+    with a large share of all trips stays small.
     """
-    gap = F.expr(f"INTERVAL '{int(gap_minutes)}' MINUTE")
+    ts = F.col("ts")
+    seconds = (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+               + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
     times = (trips.select("medallion", parse_pickup_time(F.col("pickup_time")).alias("ts"))
-             .where(F.col("ts").isNotNull() & F.col("medallion").isNotNull())
-             .withColumn("day", F.to_date("ts")))
-    w_day = Window.partitionBy("medallion", "day").orderBy("ts")
-    prev = F.lag("ts").over(w_day)
-    marked = times.select("medallion", "day", "ts",
-                          F.coalesce((F.col("ts") - prev) > gap, F.lit(True)).alias("cut"),
-                          F.coalesce(F.col("ts") != prev, F.lit(True)).alias("new_time"))
-    daily = (marked.withColumn("sid", F.sum(F.col("cut").cast("int")).over(w_day))
-             .groupBy("medallion", "day", "sid")
-             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
-                  F.sum(F.col("new_time").cast("long")).alias("n")))
-    w_taxi = Window.partitionBy("medallion").orderBy("start")
-    join_cut = F.coalesce((F.col("start") - F.lag("end").over(w_taxi)) > gap, F.lit(True))
-    return (daily.withColumn("gid", F.sum(join_cut.cast("int")).over(w_taxi))
-            .groupBy("medallion", "gid")
-            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-                 F.sum("n").cast("long").alias("n_pickups"))
-            .drop("gid"))
+             .where(ts.isNotNull() & F.col("medallion").isNotNull()))
+    spans = (times.groupBy("medallion", time_slot(seconds, gap_minutes * 60).alias("slot"))
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.countDistinct("ts").alias("n")))
+    return (number_sessions(spans, "medallion", F.expr(f"INTERVAL '{int(gap_minutes)}' MINUTE"))
+            .groupBy("medallion", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                 F.sum("n").alias("n_pickups"))
+            .drop("session"))
 
 
 TAXI_SHIFT_SESSIONS_SQL = f"""
@@ -166,3 +155,19 @@ s AS (SELECT medallion, ts, sum(cut) OVER (PARTITION BY medallion ORDER BY ts) A
 SELECT medallion, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_pickups
 FROM s GROUP BY medallion, sid
 """
+
+TRIP_FLOWS_SQL = """
+WITH latest AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) = 1),
+p AS (SELECT trip_distance, string_split(replace(replace(pickup_point, '(', ''), ')', ''), ',') AS a,
+             string_split(replace(replace(dropoff_point, '(', ''), ')', ''), ',') AS b FROM latest),
+c AS (SELECT trip_distance, floor(TRY_CAST(trim(a[1]) AS DOUBLE) / 0.01::DOUBLE)::INTEGER AS from_x,
+             floor(TRY_CAST(trim(a[2]) AS DOUBLE) / 0.01::DOUBLE)::INTEGER AS from_y,
+             floor(TRY_CAST(trim(b[1]) AS DOUBLE) / 0.01::DOUBLE)::INTEGER AS to_x,
+             floor(TRY_CAST(trim(b[2]) AS DOUBLE) / 0.01::DOUBLE)::INTEGER AS to_y
+      FROM p WHERE len(a) = 2 AND len(b) = 2)
+SELECT from_x, from_y, to_x, to_y, count(*) AS n_trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_x, from_y) AS share, avg(trip_distance) AS avg_distance
+FROM c WHERE from_x BETWEEN -7450 AND -7370 AND to_x BETWEEN -7450 AND -7370
+         AND from_y BETWEEN 4050 AND 4090 AND to_y BETWEEN 4050 AND 4090
+GROUP BY from_x, from_y, to_x, to_y
+"""

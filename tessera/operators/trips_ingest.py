@@ -8,9 +8,10 @@ led by ``received_at`` -- a partial aggregate, so repeats collapse map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.grid import STUDY_GRID, Grid
 from tessera.functions.parsing import parse_pickup_time, parse_point
 
 CLEAN_COLUMNS = ["trip_id", "medallion", "vendor_id", "pickup_ts", "lon", "lat", "fare_amount", "received_at"]
@@ -44,4 +45,23 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
 
 
+def trip_flows(feed: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
+    """Current trips from each pickup cell to each drop-off cell, with their share of the pickup cell's
+    trips and mean distance. Trips with an unreadable point or a cell outside the grid are left out."""
+    used = feed.select("trip_id", "received_at", "pickup_point", "dropoff_point", "trip_distance")
+    points = current_versions(used).select("trip_distance", parse_point("pickup_point").alias("a"),
+                                           parse_point("dropoff_point").alias("b"))
+    cells = points.select("trip_distance", grid.cell_x(F.col("a.lon")).alias("from_x"),
+                          grid.cell_y(F.col("a.lat")).alias("from_y"), grid.cell_x(F.col("b.lon")).alias("to_x"),
+                          grid.cell_y(F.col("b.lat")).alias("to_y"))
+    day = F.lit(grid.min_z)
+    flows = (cells.where(grid.contains(F.col("from_x"), F.col("from_y"), day)
+                         & grid.contains(F.col("to_x"), F.col("to_y"), day))
+             .groupBy("from_x", "from_y", "to_x", "to_y")
+             .agg(F.count(F.lit(1)).alias("n_trips"), F.avg("trip_distance").alias("avg_distance")))
+    leaving = F.sum("n_trips").over(Window.partitionBy("from_x", "from_y"))
+    return flows.select("from_x", "from_y", "to_x", "to_y", "n_trips", (F.col("n_trips") / leaving).alias("share"),
+                        "avg_distance")
+
+
 _LATEST = "SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) = 1"

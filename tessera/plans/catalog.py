@@ -57,9 +57,9 @@ def load_catalog(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     for name in LOAD_ORDER:
         tagged = tag_rules(tables[name], name, kept)
         status = F.when(F.col("rule").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
-        tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
-            f"{out_dir}/{name}")
-        stored = spark.read.parquet(f"{out_dir}/{name}")
+        tagged = tagged.withColumn("status", status)
+        tagged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/{name}")
+        stored = spark.read.schema(tagged.schema).parquet(f"{out_dir}/{name}")
         kept[name] = stored.where(F.col("status") == "kept").select(
             *[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
         summaries.append(stored.agg(

@@ -105,6 +105,10 @@ def approx_distinct_taxis_per_zone(spark: SparkSession, data_dir: str) -> DataFr
     return zn.approx_distinct_taxis_per_zone(trips, zones)
 
 
+def zone_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zn.zone_hot_cells(*read_tables(spark, data_dir, "trips", "zones"))
+
+
 def zone_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return zn.zone_overlap_pairs(read_table(spark, data_dir, "zones"))
 

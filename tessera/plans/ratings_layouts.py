@@ -37,7 +37,7 @@ def load_ratings_file(parsed: DataFrame, out_dir: str) -> DataFrame:
     # Written whole, without a filter that would repeat the parsing in the scan; skipped
     # lines land in their own ``reason=field_count`` partition.
     parsed.write.mode("overwrite").partitionBy("reason").parquet(f"{out_dir}/lines")
-    stored = spark.read.parquet(f"{out_dir}/lines")
+    stored = spark.read.schema(parsed.schema).parquet(f"{out_dir}/lines")
     return stored.where(F.col("reason").isNull()).select(*pt.ROW_COLUMNS)
 
 

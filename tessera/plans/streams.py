@@ -41,7 +41,7 @@ def trips_stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_zones")
     (zones,) = read_tables(spark, data_dir, "zones")
     jobs.wait(jobs.zone_counts(_source(spark, data_dir, "trips"), zones, f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    return jobs.read_zone_counts(spark, f"{root}/out")
 
 
 def trips_stream_hourly_late(spark: SparkSession, data_dir: str) -> DataFrame:

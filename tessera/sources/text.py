@@ -19,18 +19,13 @@ from tessera.sources.tables import SCHEMAS
 def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
     """A ratings text file as ``(line_no, line)``, ``line_no`` counting from 1 in file order.
 
-    Lines are numbered by (file, byte offset within the file) without collecting
-    anything: a file's line numbers follow the order of its blocks.
+    Files follow each other by path and their lines by byte offset. Numbering spreads one large
+    file over many tasks.
     """
-    text = spark.read.text(path)
-    files = sorted(text.inputFiles())
-    file_rank = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
-    raw = text.select(F.col("value").alias("line"),
-                      file_rank[F.col("_metadata.file_path")].alias("_file_rank"),
-                      F.col("_metadata.file_block_start").alias("_block"),
-                      F.monotonically_increasing_id().alias("_seq"))
-    numbered = global_row_number(raw, ["_file_rank", "_block", "_seq"], name="line_no")
-    return numbered.select("line_no", "line")
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_seq"))
+    return global_row_number(raw, ["_file", "_block", "_seq"], name="line_no").select("line_no", "line")
 
 
 def read_trip_feed(spark: SparkSession, path: str, sep: str = ";", time_column: int = 1,
@@ -61,6 +56,9 @@ def read_ratings(spark: SparkSession, path: str, max_rows: int | None = None) ->
     rejects). With ``max_rows``, only the first that many loaded lines in file order are
     kept, the skipped ones not counting.
     """
-    parsed = rf.parse_rating_lines(read_rating_lines(spark, path))
-    rows = rf.head(parsed, max_rows) if max_rows is not None else rf.loaded(parsed)
+    if max_rows is not None:
+        rows = rf.head(rf.parse_rating_lines(read_rating_lines(spark, path)), max_rows)
+    else:
+        lines = spark.read.text(path).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+        rows = rf.loaded(rf.parse_rating_lines(lines))
     return rows.select("userid", "movieid", "rating")

@@ -27,10 +27,12 @@ from tessera.sources.tables import SCHEMAS
 from tessera.sources.upsert import merge_keyed
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files under ``path`` (a folder or glob) with the declared schema of ``table``."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files under ``path`` (a folder or glob) with the declared schema of ``table``.
+
+    Each micro-batch takes all files that have arrived, unless ``files_per_batch`` sets a limit."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def _overwrite(path: str):
@@ -51,14 +53,18 @@ def genre_average(ratings: DataFrame, hasagenre: DataFrame, genres: DataFrame, o
                   once: bool = True) -> StreamingQuery:
     """Mean rating per genre name (a rating counted once per link) kept in ``out``.
 
-    Each micro-batch joins the new ratings to the static genre links and updates a
-    running total and count per genre; the state is one row per genre name.
+    The state is a running total and count per movie, so a much-rated movie is summed before any
+    join; each micro-batch derives the genres from these totals.
     """
     links = hasagenre.join(genres, "genreid").select("movieid", "name")
-    totals = (ratings.where(F.col("movieid").isNotNull()).join(links, "movieid")
-              .groupBy("name").agg(F.sum("rating").alias("total"), F.count("rating").alias("rated")))
-    result = totals.select("name", F.try_divide("total", "rated").alias("rating"))
-    return _start(result, "complete", checkpoint, once, foreach_batch=_overwrite(out))
+    totals = (ratings.where(F.col("movieid").isNotNull()).groupBy("movieid")
+              .agg(F.sum("rating").alias("total"), F.count("rating").alias("rated")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.join(links, "movieid").groupBy("name")
+         .agg(F.try_divide(F.sum("total"), F.sum("rated")).alias("rating"))
+         .write.mode("overwrite").parquet(out))
+    return _start(totals, "complete", checkpoint, once, foreach_batch=write)
 
 
 def dedupe(ratings: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -74,10 +80,20 @@ def cell_counts(trips: DataFrame, out: str, checkpoint: str, grid: Grid = STUDY_
 
 
 def zone_counts(trips: DataFrame, zones: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Pickups per valid rectangle text, kept in ``out``; zones are static, state is one row per text."""
-    pairs = zn.contained_pairs(zn._points(trips), zn.valid_zones(zones))
-    counts = pairs.groupBy("rectangle").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, "complete", checkpoint, once, foreach_batch=_overwrite(out))
+    """Pickups per valid rectangle text and micro-batch, kept in ``out``; read them with :func:`read_zone_counts`.
+
+    Each micro-batch is counted as a batch query, which first sums pickups at one place and may split hot
+    tiles. A replayed micro-batch replaces its own counts.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        zn.hot_zones(batch, zones).coalesce(1).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    return _start(trips.select("pickup_point"), "append", checkpoint, once, foreach_batch=write)
+
+
+def read_zone_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Pickups per rectangle text over all micro-batches so far."""
+    counts = spark.read.schema("rectangle string, count long, batch long").parquet(out)
+    return counts.groupBy("rectangle").agg(F.sum("count").alias("count"))
 
 
 def _hour_windows(trips: DataFrame, allowance_hours: int) -> DataFrame:

@@ -124,15 +124,15 @@ def test_by_month_scores_each_month_alone(spark, sf001):
     assert_same_rows(got, expect)
 
 
-@pytest.mark.parametrize("tile,max_tiles,levels", [(0.01, 64, 3), (0.003, 4, 2), (0.05, 1, 1), (1.0, 1000, 3)])
-def test_containment_does_not_depend_on_tiling(spark, sf001, tile, max_tiles, levels):
+@pytest.mark.parametrize("tile,max_tiles", [(0.01, 64), (0.003, 4), (0.05, 1), (1.0, 1000)])
+def test_containment_does_not_depend_on_tiling(spark, sf001, tile, max_tiles):
     trips = spark.read.parquet(f"{sf001}/trips.parquet")
     zones = spark.read.parquet(f"{sf001}/zones.parquet")
     pts = zn._points(trips, F.col("trip_id"))
-    got = zn.contained_pairs(pts, zn.valid_zones(zones), tile, max_tiles, levels).select(
+    got = zn.contained_pairs(pts, zn.valid_zones(zones), tile, max_tiles).select(
         "rectangle", "trip_id", "lon", "lat")
     assert_matches_sql(got, zn.POINTS_IN_ZONES_SQL, sf001)
-    pairs = zn.zone_overlap_pairs(zones, tile, max_tiles, levels)
+    pairs = zn.zone_overlap_pairs(zones, tile, max_tiles)
     assert_matches_sql(pairs, zn.ZONE_OVERLAP_PAIRS_SQL, sf001)
 
 
