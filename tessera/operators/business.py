@@ -6,10 +6,15 @@ case-sensitive element match evaluated before any distance, so cheap rows drop f
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import chord_for_miles, haversine_miles, unit_vector
+from tessera.functions.graphs import smallest_reachable
+from tessera.sources.sinks import delimited_lines
 
 DOCUMENT_COLUMNS = ["business_id", "name", "full_address", "city", "state", "categories", "latitude",
                     "longitude"]
@@ -106,6 +111,66 @@ def pairs_within(businesses: DataFrame, max_miles: float = 0.01) -> DataFrame:
             .where(F.col("distance_miles") <= F.lit(float(max_miles))))
 
 
+def site_members(businesses: DataFrame, max_miles: float = 0.01) -> DataFrame:
+    """Businesses that share a building: ``(business_id, site, categories)``.
+
+    Located businesses are linked when at most ``max_miles`` apart; a site is a connected group of two
+    or more, named by its smallest id. Businesses at the very same place are one node of the graph, so a
+    large building adds no pairs among its tenants.
+    """
+    located = _located(businesses).select("business_id", "latitude", "longitude", "categories")
+    places = located.groupBy("latitude", "longitude").agg(F.min("business_id").alias("business_id"))
+    links = pairs_within(places, max_miles).select(F.col("business_id_a").alias("a"), F.col("business_id_b").alias("b"))
+    sites = smallest_reachable(places.select(F.col("business_id").alias("node")), links)
+    named = (places.join(sites, places["business_id"] == sites["node"])
+             .select("latitude", "longitude", F.col("label").alias("site")))
+    members = located.join(named, ["latitude", "longitude"]).select("business_id", "site", "categories")
+    shared = members.groupBy("site").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("site")
+    return members.join(shared, "site").select("business_id", "site", "categories")
+
+
+def cluster_sites(members: DataFrame) -> DataFrame:
+    """Each site's number of businesses and its distinct categories in ascending order."""
+    each = members.select("site", "business_id", F.explode_outer("categories").alias("category"))
+    return each.groupBy("site").agg(F.countDistinct("business_id").alias("n_businesses"),
+                                    F.array_sort(F.collect_set("category")).alias("categories"))
+
+
+@dataclass(frozen=True)
+class Search:
+    """A search and the folder its text lines go to: by ``city``, or else by ``categories`` within
+    ``max_miles`` of ``(latitude, longitude)``."""
+
+    name: str
+    path: str
+    city: str | None = None
+    categories: tuple[str, ...] = ()
+    latitude: float = 0.0
+    longitude: float = 0.0
+    max_miles: float = 0.0
+
+    def lines(self, businesses: DataFrame) -> DataFrame:
+        """``$``-separated address fields of a city search, or the names found nearby."""
+        if self.city is not None:
+            return delimited_lines(in_city(businesses, self.city), "$")
+        found = nearby(businesses, list(self.categories), self.latitude, self.longitude, self.max_miles)
+        return delimited_lines(found, "$")
+
+
+def run_searches(businesses: DataFrame, searches: list[Search], mode: str = "error") -> DataFrame:
+    """Write the lines of every search to its path and return them all as ``(request, line)``.
+
+    ``mode`` is Spark's save mode: by default a path in use is an error, ``overwrite`` replaces an earlier
+    output. A search without matches leaves an empty output.
+    """
+    results = []
+    for search in searches:
+        found = search.lines(businesses)
+        found.write.mode(mode).text(search.path)
+        results.append(found.select(F.lit(search.name).alias("request"), F.col("value").alias("line")))
+    return reduce(DataFrame.unionByName, results)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of what the jobs above return.
 

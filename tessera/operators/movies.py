@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.sessions import number_sessions, time_slot
+
 
 def _per_movie(ratings: DataFrame) -> DataFrame:
     """Per rated movie id: ``rows`` (rating rows), ``rated`` (non-NULL ratings), ``total``."""
@@ -435,3 +437,34 @@ def genre_monthly_trend(ratings: DataFrame, hasagenre: DataFrame, genres: DataFr
             .groupBy("genreid", "month")
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
                  F.countDistinct("userid").alias("n_users")))
+
+
+USER_RATING_SESSIONS_SQL = """
+WITH r AS (SELECT * FROM ratings WHERE userid IS NOT NULL AND timestamp IS NOT NULL),
+c AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY userid ORDER BY timestamp) <= 2592000
+                     THEN 0 ELSE 1 END AS cut FROM r),
+s AS (SELECT *, sum(cut) OVER (PARTITION BY userid ORDER BY timestamp) AS session FROM c)
+SELECT userid, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS n_ratings,
+       count(DISTINCT movieid) AS n_movies, avg(rating) AS avg_rating
+FROM s GROUP BY userid, session
+"""
+
+
+def user_rating_sessions(ratings: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Each user's ratings split into sessions at gaps longer than ``gap_days``.
+
+    Ratings are first summed per user, time slot and movie, so that a user with a large share of all
+    ratings reaches the window as a few rows (see :mod:`tessera.functions.sessions`).
+    """
+    gap = gap_days * 86400
+    sums = (ratings.where(F.col("userid").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("userid", time_slot(F.col("timestamp"), gap).alias("slot"), "movieid")
+            .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"),
+                 F.sum("rating").alias("total"), F.count("rating").alias("rated")))
+    spans = sums.groupBy("userid", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    sessions = number_sessions(spans, "userid", gap).select("userid", "slot", "session")
+    return (sums.join(sessions, ["userid", "slot"]).groupBy("userid", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                 F.sum("n").alias("n_ratings"), F.countDistinct("movieid").alias("n_movies"),
+                 F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"))
+            .drop("session"))

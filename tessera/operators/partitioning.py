@@ -25,7 +25,12 @@ from tessera.functions.numbering import global_row_number
 
 RANGE_PREFIX = "range_part"
 ROUND_ROBIN_PREFIX = "rrobin_part"
-ROW_COLUMNS = ["line_no", "userid", "movieid", "rating"]
+ROW_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("userid", T.LongType()),
+                           T.StructField("movieid", T.LongType()), T.StructField("rating", T.DoubleType())])
+ROW_COLUMNS = ROW_SCHEMA.names
+
+#: Rows stored before each batch of a round-robin layout.
+STARTS = "start long, batch string"
 
 
 @dataclass(frozen=True)
@@ -106,6 +111,7 @@ def write_batch(rows: DataFrame, path: str, batch: str) -> None:
 def write_layout(df: DataFrame, path: str, layout: Layout, batch: str = "base") -> None:
     """Write a bucketed DataFrame as a new layout dataset and record its descriptor."""
     layout_table(df.sparkSession, layout).write.mode("overwrite").parquet(f"{path}/_layout")
+    write_batch(df.sparkSession.createDataFrame([(0,)], "start long"), f"{path}/_starts", batch)
     write_fragments(df, path, batch)
 
 
@@ -131,11 +137,20 @@ def range_append(rows: DataFrame, path: str, batch: str, col: str = "rating") ->
 
 def round_robin_append(rows: DataFrame, path: str, batch: str, order_by: list[str]) -> None:
     """Deal a batch after the existing rows: with B rows stored by other batches, the j-th
-    batch row in ``order_by`` order becomes row ``B + j`` of the cycle."""
+    batch row in ``order_by`` order becomes row ``B + j`` of the cycle.
+
+    B is recorded with the layout, so a later rerun of the batch deals its rows as the first run did.
+    """
     spark = rows.sparkSession
     layout = read_layout(spark, path)
-    existing = read_fragments(spark, path, rows.schema).where(F.col("batch") != F.lit(batch)).count()
-    write_fragments(round_robin_partition(rows, layout, order_by, start=existing), path, batch)
+    starts = spark.read.schema(STARTS).parquet(f"{path}/_starts")
+    known = starts.where(F.col("batch") == F.lit(batch)).first()
+    if known is None:
+        before = read_fragments(spark, path, rows.schema).where(F.col("batch") != F.lit(batch)).count()
+        write_batch(spark.createDataFrame([(before,)], "start long"), f"{path}/_starts", batch)
+    else:
+        before = known["start"]
+    write_fragments(round_robin_partition(rows, layout, order_by, start=before), path, batch)
 
 
 def fragment_summary(fragments: DataFrame, layout: Layout) -> DataFrame:

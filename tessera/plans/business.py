@@ -65,6 +65,23 @@ def business_pairs_within(spark: SparkSession, data_dir: str) -> DataFrame:
     return bz.pairs_within(_documents(spark, data_dir), max_miles=0.01)
 
 
+def business_cluster_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites of businesses in one building; the list of members is stored as well."""
+    out = run_dir(spark, "business_sites")
+    bz.site_members(_documents(spark, data_dir)).write.parquet(out)
+    return bz.cluster_sites(spark.read.parquet(out))
+
+
+def business_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three searches, each written to a path of its own."""
+    out = run_dir(spark, "business_searches")
+    searches = [bz.Search("verde", f"{out}/verde", city="Palo Verde"),
+                bz.Search("pizza", f"{out}/pizza", categories=("Pizza", "Bars"), latitude=33.50, longitude=-112.07,
+                          max_miles=5.0),
+                bz.Search("nowhere", f"{out}/nowhere", city="Atlantis")]
+    return bz.run_searches(_documents(spark, data_dir), searches)
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text export as ``value``."""
     return spark.read.text(path).select(F.col("value"))

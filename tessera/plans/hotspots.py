@@ -82,7 +82,8 @@ def zone_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = zn.zone_bounds(read_table(spark, data_dir, "zones"))
     out = run_dir(spark, "zone_bounds")
     bounds.write.mode("overwrite").partitionBy("valid").parquet(out)
-    return spark.read.parquet(out).select("rectangle", *zn.BOUNDS, F.col("valid").cast("boolean"))
+    stored = spark.read.schema("rectangle string, xmin double, ymin double, xmax double, ymax double, valid boolean")
+    return stored.parquet(out).select("rectangle", *zn.BOUNDS, "valid")
 
 
 def points_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,7 @@ def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, hasagenre, genres = read_tables(spark, data_dir, "ratings", "hasagenre", "genres")
     return mv.genre_monthly_trend(ratings, hasagenre, genres)
+
+
+def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.user_rating_sessions(*read_tables(spark, data_dir, "ratings"))

@@ -113,6 +113,28 @@ def ratings_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lookup_export(spark, data_dir, 4.0, 4.0, "PointQueryOut")
 
 
+def store_ratings(rows: DataFrame, root: str, n: int = FRAGMENTS) -> None:
+    """Write a ratings table and both its layouts under ``root``."""
+    pt.write_batch(rows, f"{root}/ratings", "base")
+    build_range_layout(rows, f"{root}/range", n)
+    build_round_robin_layout(rows, f"{root}/rrobin", n)
+
+
+def append_ratings(rows: DataFrame, root: str, batch: str) -> None:
+    """Add a batch to the stored ratings and both layouts; running it again leaves each row once."""
+    pt.write_batch(rows, f"{root}/ratings", batch)
+    pt.range_append(rows, f"{root}/range", batch)
+    pt.round_robin_append(rows, f"{root}/rrobin", batch, ROW_ORDER)
+
+
+def lookup_stored(spark: SparkSession, root: str, lo: float, hi: float, out: str) -> DataFrame:
+    """Ratings in ``[lo, hi]`` from the fragments stored under ``root``, also written to ``out`` as text."""
+    by_range, by_rr = (pt.read_fragments(spark, f"{root}/{kind}", pt.ROW_SCHEMA) for kind in ("range", "rrobin"))
+    found = pt.lookup(by_range, pt.read_layout(spark, f"{root}/range"), by_rr, lo, hi)
+    write_delimited(found, out, sep=",", order_by=pt.export_order())
+    return found
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of what the standard reports return (five fragments).
 

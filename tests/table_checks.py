@@ -24,7 +24,7 @@ def duck_rows(sql: str, data_dir: str) -> list[tuple]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, list):
@@ -33,7 +33,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else x if x is not None else 0)
+                 for x in row)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False, rel: float = 1e-9):
