@@ -1,13 +1,13 @@
 """Bigram language model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs are quantised to levels that grow by about the square root of two. An
-n-gram of level q is stored as q entries (n-gram, 1) ... (n-gram, q), so its count is read back by
-probing level after level until one is missing. Probabilities are those of a word pair smoothed by
+Words are counted exactly. Counts of word pairs are quantised to levels that grow by about the square
+root of two: a pair of level q is stored as q entries (pair, 1) ... (pair, q), so its count is read back
+by probing level after level until one is missing. Probabilities are those of a word pair smoothed by
 the word's own, which is discounted in favour of unseen words.
 
-The filter is broadcast and has a fixed bound: it resolves relative frequencies down to 1 in
-``2 ** RESOLUTION`` training tokens. An n-gram of count c takes at most c entries per unit of that
-resolution, so there are at most ``2 ** RESOLUTION`` entries per order however large the corpus is.
+The filter holds every pair, also those seen once, and so grows with the corpus. It is cut into segments
+by the pairs' hashes, and no process ever holds more than one of them: texts are cut into chunks, each
+chunk sends its distinct words and pairs to their segments, and gets back how often each occurs.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +24,17 @@ from pyspark.sql import functions as F
 from tessera.llm.word_hashes import mix, text_slices, word_hashes
 from tessera.session import run_dir
 
-RESOLUTION = 26
-#: Exact counts of words more frequent than 1 in ``2 ** COMMON`` tokens (so at most that many) are broadcast.
-COMMON = 21
+#: Tokens of a chunk, at least, unless its task has no more; bytes of text whose n-grams share a segment, at least.
+CHUNK_TOKENS, SEGMENT_BYTES = 1 << 20, 1 << 24
 BITS_PER_ENTRY, PROBES = 10, 7
 #: Weight of the word's own probability, in occurrences of the word before it.
 PRIOR = 1000.0
 DISCOUNT = 0.75
 
 END = np.uint64(0x5EED0E7D)  # stands for the end of a text, and for what precedes its first word
-#: Lowest count of each level, in units of the resolution.
-LEVELS = np.unique(np.round(2.0 ** (np.arange(0, 90) / 2))).astype(np.float64)
+#: Lowest count of each level, and the mean of the counts that it covers; level 0 is an unknown pair.
+LEVELS = np.unique(np.round(2.0 ** (np.arange(0, 90) / 2))).astype(np.int64)
+LEVEL_MEANS = np.concatenate([[0.0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2])
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -43,179 +44,158 @@ def is_held_out(key: Column, folds: int = 7, fold: int = 2) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, token, pair)``: the words of each text and its end, each with the pair it forms with the token before."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text and its end, text after text, and how many these are per text."""
     row, word = word_hashes(texts)
-    row = np.concatenate([row, np.arange(len(texts))])
-    order = np.argsort(row, kind="stable")
-    row, token = row[order], np.concatenate([word, np.full(len(texts), END)])[order]
-    before = np.concatenate([[END], token[:-1]])  # the text before ends with END too
-    return row, token, mix(before * _PAIR + token)
+    ends = np.searchsorted(row, np.arange(len(texts)), "right")
+    return np.insert(word, ends, END), np.diff(ends, prepend=0) + 1
 
 
-def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if counts is None:
-        return np.unique(keys, return_counts=True)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+def _pairs(words: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(before, pairs, back)`` of the tokens ``words[which]``: the word before each, the sorted distinct pairs, its own."""
+    before = np.concatenate([[np.searchsorted(words, END)], which[:-1]])  # the text before ends with END too
+    return before, *np.unique(mix(words[before] * _PAIR + words[which]), return_inverse=True)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, added up over as much text as fits a million distinct words."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+_CHUNKS = ("chunk long, place long, doc_id long, held_out boolean, which binary, which_high binary, "
+           "segment long, words binary, word_counts binary, pairs binary, pair_counts binary")
 
-    def out() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
-    for batch in batches:
-        for _, texts in text_slices(batch.column("text")):
-            more, n = _counted(tokens(texts)[1])
-            keys, counts = _counted(np.concatenate([keys, more]), np.concatenate([counts, n]))
-            if len(keys) > 1_000_000:
-                yield out()
-                keys, counts = keys[:0], counts[:0]
-    if len(keys):
-        yield out()
+def _chunk_rows(**columns: pa.Array) -> pa.RecordBatch:
+    kinds = dict(item.split() for item in _CHUNKS.split(", "))
+    types = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
+    size = len(columns["chunk"])
+    return pa.RecordBatch.from_arrays([columns.get(n, pa.nulls(size, types[k])) for n, k in kinds.items()], names=list(kinds))
 
 
-def _by_segment(keys: np.ndarray, counts: np.ndarray, segment_bits: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """Cut sorted n-gram hashes into the filter's segments: those that occur once, and the others with their counts."""
-    cuts = np.searchsorted(keys >> np.uint64(64 - segment_bits), np.arange((1 << segment_bits) + 1))
-    low = (keys & _LOW).astype(np.uint32)
-    for segment, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if b > a:
-            once = counts[a:b] == 1
-            yield segment, low[a:b][once].tobytes(), low[a:b][~once].tobytes(), counts[a:b][~once].tobytes()
+def _cut_chunks(segment_bits: int):
+    """Per chunk, a row for each text with its tokens, and one per segment with distinct n-grams and their training counts."""
+    def rows(chunk: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        ids, held_out, token, lengths = zip(*held)
+        held_out, lengths = pa.concat_arrays(held_out), np.concatenate(lengths)
+        words, which = np.unique(np.concatenate(token), return_inverse=True)
+        _, pairs, back = _pairs(words, which)
+        ends = pa.py_buffer(np.concatenate([[0], np.cumsum(2 * lengths)]).astype(np.int32))
 
+        def by_text(values: np.ndarray) -> pa.Array:
+            return pa.Array.from_buffers(pa.binary(), len(lengths), [None, ends, pa.py_buffer(values.astype(np.uint16))])
 
-_SEGMENT_COLUMNS = ["segment", "once", "often", "counts"]
+        yield _chunk_rows(
+            chunk=pa.array(np.full(len(lengths), chunk)), place=pa.array(np.arange(len(lengths))), doc_id=pa.concat_arrays(ids), held_out=held_out,
+            which=by_text(which & 0xFFFF), which_high=by_text(which >> 16))  # the upper halves, nearly all alike, compress well
+        trained = np.repeat(~held_out.to_numpy(zero_copy_only=False), lengths)
+        word_counts = np.bincount(which[trained], minlength=len(words)).astype(np.uint32)
+        pair_counts = np.bincount(back[trained], minlength=len(pairs)).astype(np.uint32)
+        edges, shift = np.arange(1 << segment_bits, dtype=np.uint64)[1:], np.uint64(64 - segment_bits)
 
+        def cut(keys: np.ndarray, values: np.ndarray) -> pa.Array:
+            return pa.array([part.tobytes() for part in np.split(values, np.searchsorted(keys >> shift, edges))], pa.binary())
 
-def _segment_rows(rows: list[tuple[int, bytes, bytes, bytes]]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=_SEGMENT_COLUMNS)
+        yield _chunk_rows(
+            chunk=pa.array(np.full(1 << segment_bits, chunk)), segment=pa.array(np.arange(1 << segment_bits)), words=cut(words, words),
+            word_counts=cut(words, word_counts), pairs=cut(pairs, (pairs & _LOW).astype(np.uint32)), pair_counts=cut(pairs, pair_counts))
 
-
-def _count_pairs(segment_bits: int):
-    """Counts of word pairs by filter segment, added up over about a million pairs before they are sent."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for _, texts in text_slices(batch.column("text")):
-                held.append(tokens(texts)[2])
-                if sum(map(len, held)) > 4_000_000:
-                    yield _segment_rows(list(_by_segment(*_counted(np.concatenate(held)), segment_bits)))
-                    held = []
-        if held and sum(map(len, held)):
-            yield _segment_rows(list(_by_segment(*_counted(np.concatenate(held)), segment_bits)))
-    return run
-
-
-def _segment_words(segment_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held, size = TaskContext.get().partitionId() << 33, [], 0
         for batch in batches:
-            if batch.num_rows:
-                keys, counts = _counted(mix(batch.column("word").to_numpy().view(np.uint64)), batch.column("n").to_numpy())
-                yield _segment_rows(list(_by_segment(keys, counts, segment_bits)))
+            for start, texts in text_slices(batch.column("text")):
+                held.append((*(batch.column(c).slice(start, len(texts)) for c in ("doc_id", "held_out")), *tokens(texts)))
+                size += len(held[-1][2])
+                if size >= CHUNK_TOKENS:
+                    yield from rows(chunk, held)
+                    chunk, held, size = chunk + 1, [], 0
+        if held:
+            yield from rows(chunk, held)
     return run
 
 
 def _entry_cells(low: np.ndarray, level: int, cells: int) -> Iterator[np.ndarray]:
-    """The cells, one per probe, of entries (n-gram, level) in a segment of ``cells`` bits."""
+    """The cells, one per probe, of entries (pair, level) in a segment of ``cells`` bits."""
     seed = mix(low.astype(np.uint64) + (np.uint64(level + 1) << np.uint64(32)))
     start, step = seed & _LOW, (seed >> np.uint64(32)) | np.uint64(1)
     for i in range(PROBES):
         yield (((start + np.uint64(i) * step) & _LOW) * np.uint64(cells)) >> np.uint64(32)
 
 
-def _build_segment(cells: int, unit: float):
-    """The bits of one segment from all counts that belong to it."""
-    def run(rows: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> np.ndarray:
+def build_segment(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits of a segment that holds each pair with its count, as many as its entries need."""
+    levels = np.searchsorted(LEVELS, counts, "right")
+    bits = np.zeros(max(64, BITS_PER_ENTRY * int(levels.sum())), dtype=bool)
+    for level in range(int(levels.max(initial=0))):
+        for cell in _entry_cells(low[levels > level], level, len(bits)):
+            bits[cell] = True
+    return bits
+
+
+def read_levels(bits: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The level of each pair as the segment's bits have it; 0 where it is unknown."""
+    level, left = np.zeros(len(low), dtype=np.uint8), np.arange(len(low))
+    for step in range(len(LEVELS) - 1):
+        asked = low[left]
+        found = np.ones(len(left), dtype=bool)
+        for cell in _entry_cells(asked, step, len(bits)):
+            found &= bits[cell]
+        left = left[found]
+        if not len(left):
+            break
+        level[left] = step + 1
+    return level
+
+
+_ANSWERS = "chunk long, segment long, words binary, word_counts binary, pair_levels binary, distinct long"
+
+
+def _answer_segment(rows: pa.Table) -> pa.Table:
+    """For each chunk, the counts of its words and the levels of its pairs in one segment, in the order it sent them."""
+    def totals(keys: str, counts: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        sent = rows.column(keys).to_pylist()
+        each, back = np.unique(np.frombuffer(b"".join(sent), kind), return_inverse=True)
+        n = np.frombuffer(b"".join(rows.column(counts).to_pylist()), np.uint32)
+        ends = np.cumsum([len(s) // np.dtype(kind).itemsize for s in sent])
+        return each, np.bincount(back, weights=n, minlength=len(each)).astype(np.int64), back, ends[:-1]
+
+    _, word_counts, word_back, word_cuts = totals("words", "word_counts", np.uint64)
+    low, pair_counts, pair_back, pair_cuts = totals("pairs", "pair_counts", np.uint32)
+    seen = pair_counts > 0
+    levels = read_levels(build_segment(low[seen], pair_counts[seen]), low)
+    distinct = np.zeros(rows.num_rows, np.int64)
+    distinct[0] = np.count_nonzero(word_counts)
+    return pa.table({
+        "chunk": rows.column("chunk"), "segment": rows.column("segment"), "words": rows.column("words"),
+        "word_counts": pa.array([n.tobytes() for n in np.split(word_counts[word_back], word_cuts)], pa.binary()),
+        "pair_levels": pa.array([n.tobytes() for n in np.split(levels[pair_back], pair_cuts)], pa.binary()),
+        "distinct": pa.array(distinct)})
+
+
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _score_chunk(total: int, distinct: int):
+    """Scores of a chunk's texts from its tokens and the answers of all segments."""
+    unseen = (DISCOUNT * distinct + 1) / (total + 1)  # what the discount takes from the words seen
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        def joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-        once, often, counts = joined("once", np.uint32), joined("often", np.uint32), joined("counts", np.int64)
-        low, count = _counted(np.concatenate([once, often]), np.concatenate([np.ones(len(once), np.int64), counts]))
-        bits = np.zeros(cells, dtype=bool)
-        for level, least in enumerate(LEVELS):
-            keep = count >= least * unit
-            low, count = low[keep], count[keep]
-            if not len(low):
-                break
-            for cell in _entry_cells(low, level, cells):
-                bits[cell] = True
-        return pa.table({"segment": pa.array([rows.column("segment")[0].as_py()], pa.int32()),
-                         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-    return run
 
-
-class FrequencyFilter:
-    """Reads quantised counts back from the filter's bits."""
-
-    def __init__(self, bits: np.ndarray, segment_bits: int, cells: int, unit: float):
-        self.bits, self.segment_bits, self.cells, self.unit = bits, segment_bits, cells, unit
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """About how often each n-gram occurs; 0 where it is unknown or rarer than the resolution."""
-        base = (keys >> np.uint64(64 - self.segment_bits)).astype(np.int64) * self.cells
-        low, level = (keys & _LOW).astype(np.uint32), np.zeros(len(keys), dtype=np.int64)
-        left = np.arange(len(keys))
-        for step in range(len(LEVELS) - 1):
-            found = np.ones(len(left), dtype=bool)
-            for cell in _entry_cells(low[left], step, self.cells):
-                at = base[left] + cell.astype(np.int64)
-                found &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            left = left[found]
-            if not len(left):
-                break
-            level[left] = step + 1
-        # A level stands for the mean of the counts that it covers.
-        least = np.ceil(LEVELS * self.unit)
-        return np.concatenate([[0.0], (least[:-1] + np.maximum(least[1:] - 1, least[:-1])) / 2])[level]
-
-
-def _score(model, trained_tokens: int, unseen: float):
-    """Per text: token count, base terms of common words, the model's score, and the words left to look up."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, settings, common, common_counts = model.value
-        ngrams = FrequencyFilter(bits, *settings)
-        number = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                n = len(texts)
-                row, token, pair = tokens(texts)
-                words, which = np.unique(token, return_inverse=True)
-                count = ngrams.counts(mix(words))
-                alone = np.where(count > 0, np.maximum(count - DISCOUNT, 0.25) / trained_tokens, unseen)
-                before = np.concatenate([np.searchsorted(words, [END]), which[:-1]])
-                own, context = count[which], count[before]
-                together = np.zeros(len(token))
-                ask = (own > 0) & (context > 0)  # a pair occurs only if both its words do
-                pairs, back = np.unique(pair[ask], return_inverse=True)
-                together[ask] = np.minimum(ngrams.counts(pairs)[back], np.minimum(own, context)[ask])
-                p = (together + PRIOR * alone[which]) / (context + PRIOR)
-                score = np.bincount(row, weights=np.log10(p), minlength=n)
-                at = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-                known = common[at] == words if len(common) else np.zeros(len(words), bool)
-                log = np.where(known, np.log10(common_counts[at] + 1.0) if len(common) else 0.0, 0.0)
-                rare = ~known[which]
-                ends = np.searchsorted(row[rare], np.arange(n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(number + np.arange(n)), batch.column("doc_id").slice(start, n),
-                     batch.column("held_out").slice(start, n), pa.array(np.bincount(row, minlength=n)),
-                     pa.array(np.bincount(row, weights=~rare, minlength=n).astype(np.int64)),
-                     pa.array(np.bincount(row, weights=log[which], minlength=n)), pa.array(score),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(token[rare].view(np.int64)))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_common", "common_log", "score", "rare"])
-                number += n
+        texts, answers = texts.sort_by("place"), answers.sort_by("segment")  # segments follow the order of the hashes
+        words, count = joined(answers, "words", np.uint64), joined(answers, "word_counts", np.int64)
+        which = joined(texts, "which", np.uint16).astype(np.int64) | joined(texts, "which_high", np.uint16).astype(np.int64) << 16
+        before, _, back = _pairs(words, which)
+        alone = np.where(count > 0, np.maximum(count - DISCOUNT, 0.25) / max(total, 1), unseen)
+        own, context = count[which], count[before]
+        together = np.minimum(LEVEL_MEANS[joined(answers, "pair_levels", np.uint8)][back], np.minimum(own, context))
+        p = (together + PRIOR * alone[which]) / (context + PRIOR)
+        n = pc.binary_length(texts.column("which")).to_numpy().astype(np.int64) // 2
+        starts = np.cumsum(n) - n  # every text has at least its end
+        base = np.add.reduceat(np.log10(count + 1.0)[which], starts) - n * np.log10(total + distinct + 1)
+        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": pa.array(n),
+                         "n_known": pa.array(np.add.reduceat((own > 0).astype(np.int64), starts)),
+                         "train_tokens": pa.array(np.full(len(n), total, np.int64)), "base_score": pa.array(base),
+                         "score": pa.array(np.add.reduceat(np.log10(p), starts))})
     return run
 
 
-_SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_log double, "
-           "score double, rare array<long>")
-
-
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with a model learned from the texts that are not held out.
 
@@ -228,45 +208,16 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     root = run_dir(spark, "ngram_model")
     key = F.col(f"`{id_col}`").cast("long")
     texts = docs.select(key.alias("doc_id"), F.col(f"`{text_col}`").alias("text"), is_held_out(key).alias("held_out"))
-    trained = texts.where(~F.col("held_out")).select("text")
-
-    (trained.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-     .write.parquet(f"{root}/words"))
-    words = spark.read.schema("word long, n long").parquet(f"{root}/words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    unit = max(1.0, total / 2 ** RESOLUTION)
-    level_count = F.lit(0)
-    for least in LEVELS[:60]:
-        level_count = level_count + (F.col("n") >= F.lit(float(least * unit))).cast("int")
-    entries, hidden, seen = words.agg(
-        F.coalesce(F.sum(level_count), F.lit(0)), F.coalesce(F.sum(F.when(F.col("n") < unit, F.col("n"))), F.lit(0)),
-        F.count_if(F.col("n") >= unit)).first()
-    unseen = (hidden + DISCOUNT * seen + 1) / (total + 1)  # what the discount takes from the words seen
-
-    segment_bits = max(4, int(total >> 22).bit_length())
-    cells = (max(64, int(BITS_PER_ENTRY * (entries + total / unit)) >> segment_bits) + 7) // 8 * 8  # whole bytes
-    columns = "segment int, once binary, often binary, counts binary"
-    parts = trained.mapInArrow(_count_pairs(segment_bits), columns).unionAll(
-        words.mapInArrow(_segment_words(segment_bits), columns))
-    built = parts.groupBy("segment").applyInArrow(_build_segment(cells, unit), "segment int, bits binary")
-    built.write.parquet(f"{root}/filter")  # read back piece by piece: the driver holds the filter only once
-    bits = np.zeros((1 << segment_bits, cells // 8), dtype=np.uint8)
-    for segment, packed in spark.read.schema("segment int, bits binary").parquet(f"{root}/filter").toLocalIterator():
-        bits[segment] = np.frombuffer(packed, np.uint8)
-    bits = bits.reshape(-1)
-
-    common = words.where(F.col("n") >= F.lit(total / 2 ** COMMON)).toArrow()
-    hashes = common.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    model = spark.sparkContext.broadcast((bits, (segment_bits, cells, unit), hashes[order],
-                                          common.column("n").to_numpy()[order].astype(np.float64)))
-    texts.mapInArrow(_score(model, total, unseen), _SCORED).write.parquet(f"{root}/scored")
-    model.destroy()  # the scores are stored
-    scored = spark.read.schema(_SCORED).parquet(f"{root}/scored")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
-            .agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_log")))
-    size = float(np.log10(total + distinct + 1))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * size).alias("base_score"), "score")
+
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
+    segment_bits = max(4, (size // SEGMENT_BYTES).bit_length() - 1)
+    texts.mapInArrow(_cut_chunks(segment_bits), _CHUNKS).write.parquet(f"{root}/chunks", compression="zstd")
+    stored = spark.read.schema(_CHUNKS).parquet(f"{root}/chunks")
+    (stored.where(F.col("segment").isNotNull()).select("chunk", "segment", "words", "word_counts", "pairs", "pair_counts")
+     .groupBy("segment").applyInArrow(_answer_segment, _ANSWERS).write.parquet(f"{root}/answers", compression="zstd"))
+    answers = spark.read.schema(_ANSWERS).parquet(f"{root}/answers")
+    tokenised = stored.where(F.col("segment").isNull()).select("chunk", "place", "doc_id", "held_out", "which", "which_high")
+    total = tokenised.where(~F.col("held_out")).agg(F.coalesce(F.sum(F.octet_length("which").cast("long")), F.lit(0))).first()[0] // 2
+    distinct = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    return (tokenised.groupBy("chunk").cogroup(answers.drop("distinct").groupBy("chunk"))
+            .applyInArrow(_score_chunk(total, distinct), _SCORED))

@@ -97,6 +97,21 @@ def test_language_scores(docs, rows, empty):
     assert ngram_model.score_documents(empty).count() == 0
 
 
+def test_rare_words_stay_known_in_a_large_corpus(spark):
+    """What a text seen once adds to the model does not depend on how much else there is."""
+    fill = spark.range(1000, 71000).selectExpr("id AS doc_id", "repeat('a ', 1200) AS text")
+    once = spark.createDataFrame([(0, "rare pair"), (2, "pair rare")], "doc_id long, text string")
+    found = {r.doc_id: r for r in ngram_model.score_documents(fill.unionAll(once)).where("doc_id < 1000").collect()}
+    assert not found[0].held_out and not found[2].held_out and found[0].train_tokens > 2 ** 26
+    total, ends = found[0].train_tokens, sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in (0, 2, *range(1000, 71000)))
+
+    def log_p(together: int, own: int, before: int) -> float:
+        return math.log10((together + 1000 * (own - 0.75) / total) / (before + 1000))
+
+    for r in found.values():
+        assert r.score == pytest.approx(log_p(1, 2, ends) + log_p(1, 2, 2) + log_p(1, ends, 2))
+
+
 def test_personal_data():
     model = personal_data.shape_model()
 
