@@ -121,6 +121,10 @@ def test_personal_data():
     # Invented addresses and numbers.
     assert kinds("ask bo@mail.example.org or +1 (555) 010-9999 now") == ["bo@mail.example.org", "+1 (555) 010-9999"]
     assert kinds("my phone is 415-555-0137 today") == ["415-555-0137"]
+    assert kinds("call 212-555-0147, 212-555-0148") == ["212-555-0147", "212-555-0148"]
+    assert kinds("office (646) 555-0102 (646) 555-0103 today") == ["(646) 555-0102", "(646) 555-0103"]
+    assert sorted(kinds("ann 415-555-0137 bo@mail.example.org 415-555-0138")) == ["415-555-0137", "415-555-0138", "bo@mail.example.org"]
+    assert kinds("phone +1 (555) 010-9999, 415-555-0138") == ["+1 (555) 010-9999", "415-555-0138"]
     for clean in ("version 3.1 of 2020", "order 55512345678901 shipped", "", "token = \"77ab01\" of 12 items"):
         assert kinds(clean) == []
 
