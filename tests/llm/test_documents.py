@@ -125,7 +125,9 @@ def test_personal_data():
     assert kinds("office (646) 555-0102 (646) 555-0103 today") == ["(646) 555-0102", "(646) 555-0103"]
     assert sorted(kinds("ann 415-555-0137 bo@mail.example.org 415-555-0138")) == ["415-555-0137", "415-555-0138", "bo@mail.example.org"]
     assert kinds("phone +1 (555) 010-9999, 415-555-0138") == ["+1 (555) 010-9999", "415-555-0138"]
-    for clean in ("version 3.1 of 2020", "order 55512345678901 shipped", "", "token = \"77ab01\" of 12 items"):
+    for address in ("2001:db8::1", "fe80::1", "::1", "2001:db8:0:1:1:8a2e:370:7334"):
+        assert kinds(f"the host {address}, it seems, is down") == [address]
+    for clean in ("call std::max3 at 10:30", "version 3.1 of 2020", "order 55512345678901 shipped", "", "token = \"77ab01\" of 12 items"):
         assert kinds(clean) == []
 
 
