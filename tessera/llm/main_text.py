@@ -25,7 +25,10 @@ BUCKETS, SLOTS = 1 << 13, 28
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object"}
+#: Their content is no markup: it goes on to the closing tag, or to the end of the page.
+_RAW = {"script", "style", "title", "textarea"}
+#: Elements whose text is left out. One that is never closed hides nothing, as the article may follow it.
+_HIDDEN = {"noscript", "template", "select", "button", "svg", "iframe", "object"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
            "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -47,7 +50,7 @@ class Block:
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of a page in order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, int]] = []  # tag, names, blocks before it
     pieces: list[tuple[str, bool]] = []
     around: tuple = ()
 
@@ -61,8 +64,8 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal around
         if raw:
             if not pieces:
-                around = tuple(s for s in stack if s[0] not in _INLINE)
-            pieces.append((html.unescape(raw), any(tag == "a" for tag, _ in stack)))
+                around = tuple(s[:2] for s in stack if s[0] not in _INLINE and s[0] not in _HIDDEN)
+            pieces.append((html.unescape(raw), any(s[0] == "a" for s in stack)))
 
     at, size = 0, len(page)
     while at < size:
@@ -81,18 +84,20 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag not in _INLINE:
             flush()
         if mark[1]:
-            if any(tag == open_tag for open_tag, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(tag == s[0] for s in stack):
+                while (closed := stack.pop())[0] != tag:
                     pass
-        elif tag in _HIDDEN:
+                if tag in _HIDDEN:
+                    del blocks[closed[2]:]
+        elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else size
-        elif tag not in _VOID:
+        elif tag not in _VOID and not (mark[3].endswith("/") and (tag == "svg" or any(s[0] == "svg" for s in stack))):
             closes = _ENDS.get(tag, {"p"} if tag in _ENDS_P else set())
-            while closes and stack and (stack[-1][0] in closes or stack[-1][0] in _INLINE and any(t in closes for t, _ in stack[-4:])):
+            while closes and stack and (stack[-1][0] in closes or stack[-1][0] in _INLINE and any(s[0] in closes for s in stack[-4:])):
                 stack.pop()
-            if len(stack) < 200:  # deeper elements count as part of their ancestor
-                stack.append((tag, " ".join(next(filter(None, m), "") for m in _NAMES.findall(mark[3]))))
+            if len(stack) < (400 if tag in _HIDDEN else 200):  # deeper elements count as part of their ancestor
+                stack.append((tag, " ".join(next(filter(None, m), "") for m in _NAMES.findall(mark[3])), len(blocks)))
     flush()
     return blocks
 

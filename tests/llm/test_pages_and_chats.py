@@ -16,6 +16,15 @@ def test_labels_of_held_out_pages():
     assert np.mean(np.concatenate([a == y for a, (_, y) in zip(found, pages)])) > 0.98
 
 
+def test_unclosed_elements_hide_nothing_after_them():
+    article = "<article><p>The boat left at noon.</p></article>"
+    for before in ("<svg class='i' />", "<svg><path d='M0'/><text>x</text></svg>", "<button>", "<div><object data='x'></div>", "<select>", "<noscript>",
+                   "<button><div>Menu</div></button>"):
+        for after in ("", "<button>Send</button>", "<svg><title>x</title></svg>", "<script>'<button>'"):
+            assert [b.text for b in main_text.leaf_blocks(before + article + after)] == ["The boat left at noon."]
+    assert main_text.leaf_blocks("<style>p {}" + article) == []
+
+
 def test_main_text(spark):
     # Made-up pages.
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
