@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.chain_crf import ChainCRF, feature_ids, train
 
-BUCKETS, SLOTS = 1 << 13, 28
+BUCKETS = 1 << 13
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -102,6 +102,12 @@ def leaf_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def _name_words(around: tuple[tuple[str, str], ...]) -> list[str]:
+    """The distinct words of the class, id and role names, innermost first."""
+    names = re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(n for _, n in reversed(around) if n)).lower()
+    return list(dict.fromkeys(re.findall(r"[a-z]{2,}", names)))
+
+
 def _features(blocks: list[Block]) -> np.ndarray:
     rows = []
     for i, b in enumerate(blocks):
@@ -110,9 +116,9 @@ def _features(blocks: list[Block]) -> np.ndarray:
                  f"c:{'©' in b.text[:40]}", f"b:{b.around[-1][0] if b.around else ''}", f"i:{i == 0}", "bias"]
         tags = dict.fromkeys(t for t, _ in reversed(b.around) if t not in ("html", "body", "div"))
         names += ["t:" + t for t in list(tags)[:8]]
-        around = " ".join(n for _, n in reversed(b.around[-6:]) if n)
-        around = re.sub(r"([a-z])([A-Z])", r"\1 \2", around).lower()
-        names += ["n:" + n for n in list(dict.fromkeys(re.findall(r"[a-z]{2,}", around)))[:12]]
+        near = _name_words(b.around[-6:])
+        far = [n for n in _name_words(b.around) if n in CUES and n not in near[:12]] if len(b.around) > 6 or len(near) > 12 else []
+        names += ["n:" + n for n in near[:12] + far]
         rows.append(feature_ids(names, SLOTS, BUCKETS))
     return np.array(rows, dtype=np.int32).reshape(-1, SLOTS)
 
@@ -156,6 +162,9 @@ INSIDE = ["<p>{}</p>"] * 12 + ["<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li><l
 #: What may interrupt an article without belonging to it.
 BETWEEN = ["<div class=\"ad\">{}</div>", "<aside class=\"related\"><p>{}</p></aside>", "<div class=\"share\"><a href=\"/f\">{}</a></div>",
            "<form class=\"signup\"><p>{}</p></form>", "<footer class=\"meta\"><p>{}</p></footer>", "<header class=\"byline\"><p>{}</p></header>"]
+#: Name words that the model knows; they count however far above a block they stand.
+CUES = frozenset(_name_words(tuple(("", next(filter(None, m), "")) for s in BEFORE + AFTER + AROUND + BETWEEN for m in _NAMES.findall(s))))
+SLOTS = 27 + len(CUES)
 _MARK = "‡"  # put in front of main text while training
 
 

@@ -25,6 +25,14 @@ def test_unclosed_elements_hide_nothing_after_them():
     assert main_text.leaf_blocks("<style>p {}" + article) == []
 
 
+def test_names_count_at_any_depth():
+    # Made-up comments, nested more and more deeply.
+    for depth in (1, 5, 8, 40):
+        inside = "<div>" * depth + "<p>Nice boat, thank you for the trip!</p>" + "</div>" * depth
+        page = f"<article><h1>Boats</h1><p>The boat left at noon.</p></article><div id='comments'>{inside}</div>"
+        assert main_text.extract([page], main_text.block_model()) == ["Boats\nThe boat left at noon."]
+
+
 def test_main_text(spark):
     # Made-up pages.
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
