@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import (byte_pairs, exact_dedup, jaccard_join, main_text, mixing, ngram_model, personal_data,
-                         perspectives, quality, sharding)
+from tessera.llm import (benchmark_overlap, byte_pairs, exact_dedup, jaccard_join, main_text, merkle, mixing, ngram_model, personal_data,
+                         perspectives, quality, sharding, whitening)
 from tessera.llm.tables import read_corpus
 
 
@@ -57,3 +60,34 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard once a seventeenth is added."""
     return sharding.shard_documents(read_corpus(spark, data_dir, "documents"), shards=16)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which a third of the ids lost their capitals."""
+    docs = read_corpus(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    shown = merkle.row_digest([F.col(f) for f in fields[:-1]] + [F.when(altered, lowered).otherwise(F.col("text"))])
+    rows = merkle.merkle_paths(docs.withColumn("shown", shown), fields, order_by="doc_id", group_by="lang", keep=["doc_id", "shown"])
+    folded = rows.withColumn("folded_root", merkle.fold(F.col("shown"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sixteen whitened components of all embeddings, taken in steps of 1/64."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    entries = F.col("embedding").cast("array<double>")
+    # NaN counts as larger than any number, and comparisons with NULL are not true.
+    usable = F.forall(entries, lambda c: F.coalesce(F.abs(c) < 2.0**36, F.lit(False)))
+    steps = F.transform(entries, lambda c: F.floor(c * 64) + 1_000_000)
+    return whitening.whiten(vectors.select("vec_id", F.when(usable, steps).alias("x")), "vec_id", "x", components=16)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items, and of which items."""
+    found = benchmark_overlap.find_overlaps(read_corpus(spark, data_dir, "documents").select("doc_id", "text"),
+                                            read_corpus(spark, data_dir, "benchmark"), width=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -15,8 +15,12 @@ PAGES = T.StructType([
 CONVERSATIONS = T.StructType([
     T.StructField("conv_id", T.LongType()), T.StructField("turn", T.LongType()),
     T.StructField("role", T.StringType()), T.StructField("text", T.StringType())])
+EMBEDDINGS = T.StructType([
+    T.StructField("vec_id", T.LongType()), T.StructField("embedding", T.ArrayType(T.FloatType()))])
+BENCHMARK = T.StructType([T.StructField("item_id", T.StringType()), T.StructField("text", T.StringType())])
 
-SCHEMAS = {"documents": DOCUMENTS, "pages": PAGES, "conversations": CONVERSATIONS}
+SCHEMAS = {"documents": DOCUMENTS, "pages": PAGES, "conversations": CONVERSATIONS, "embeddings": EMBEDDINGS,
+           "benchmark": BENCHMARK}
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_CLASS = r"[\x20\x09-\x0D]"

@@ -61,17 +61,26 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(row, hash)`` of every word of ``texts`` (no NULLs), in text order."""
+    return located_words(texts)[:2]
+
+
+def located_words(texts: pa.Array, inside_table: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """``(row, hash, first, end)`` of every word of ``texts`` (no NULLs), in text order.
+
+    ``first`` and ``end`` are byte positions in the texts put together. ``inside_table`` tells for each of the
+    256 bytes whether it belongs to words; by default all do but white space.
+    """
     wide = pa.types.is_large_string(texts.type)
     _, offsets, data = texts.buffers()
     cuts = np.frombuffer(offsets, np.int64 if wide else np.int32)[texts.offset:texts.offset + len(texts) + 1]
     cuts = cuts.astype(np.int64)
     n = int(cuts[-1] - cuts[0])
     if n == 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     raw = np.frombuffer(data, np.uint8)[cuts[0]:cuts[-1]]
     cuts = cuts - cuts[0]
-    codes, inside_table = _byte_tables()
-    inside = inside_table[raw]
+    codes, no_space = _byte_tables()
+    inside = (no_space if inside_table is None else inside_table)[raw]
     edge = np.zeros(n + 1, dtype=bool)  # a text ends before this byte
     edge[cuts] = True
     start = inside.copy()
@@ -84,4 +93,4 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(codes[raw] * power[:n], out=sums[1:])
     hashes = mix((sums[last] - sums[first]) * inverse[first])
-    return np.searchsorted(cuts, first, "right") - 1, hashes
+    return np.searchsorted(cuts, first, "right") - 1, hashes, first, last
