@@ -23,6 +23,8 @@ from tessera.session import run_dir
 #: Children of a node, levels climbed in one pass, and rows in a block of such a pass.
 FAN, LEVELS = 8, 3
 BLOCK = FAN ** LEVELS
+#: Up to so many groups, what concerns a whole group is broadcast (about 50 MB).
+MOST_BROADCAST = 100_000
 _PATH = "array<struct<before:string,after:string>>"
 
 
@@ -54,7 +56,8 @@ def _climb(nodes: DataFrame) -> DataFrame:
 
     ``top`` is only there on the first row of a block. Levels at which a tree has one node left add nothing.
     """
-    df = nodes.withColumn("block", F.expr(f"place div {BLOCK}"))
+    # Dealt by block even where the rows already lie by tree: one tree may hold most rows.
+    df = nodes.withColumn("block", F.expr(f"place div {BLOCK}")).repartition("tree", "block")
     rows = Window.partitionBy("tree", "block").orderBy("place")
     so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for level in range(LEVELS):
@@ -109,16 +112,18 @@ def merkle_paths(df: DataFrame, fields: Sequence[str], order_by: str, group_by:
         row_digest([F.col(f"`{f}`") for f in fields]).alias("node"),
         F.struct(*columns, F.lit(0).alias("_")).alias("kept")), "leaves")  # the last field allows for no kept column
     numbered = store(global_row_number(leaves, ["tree", "rank", "node"]), "numbered")
-    trees = numbered.groupBy("tree").agg(F.min("row_number").alias("_first"), F.count(F.lit(1)).alias("total"))
-    nodes = (numbered.join(trees, "tree").withColumn("leaf", F.col("node"))
+    trees = store(numbered.groupBy("tree").agg(F.min("row_number").alias("_first"), F.count(F.lit(1)).alias("total")), "trees")
+    count = trees.count()
+    sized = F.broadcast if count <= MOST_BROADCAST else lambda table: table
+    nodes = (numbered.join(sized(trees), "tree").withColumn("leaf", F.col("node"))
              .select("tree", (F.col("row_number") - F.col("_first")).alias("place"), "total", "node", "leaf", "kept"))
     rows = _paths(nodes, store, "blocks")
 
     subroots = store(rows.where("place = 0").select("tree", "subroot"), "subroots")
     top = global_row_number(subroots, ["tree"]).select(
-        F.lit("").alias("tree"), (F.col("row_number") - 1).alias("place"), F.lit(subroots.count()).cast("long").alias("total"),
+        F.lit("").alias("tree"), (F.col("row_number") - 1).alias("place"), F.lit(count).cast("long").alias("total"),
         F.col("subroot").alias("node"), F.col("tree").alias("_group"))
     top = store(_paths(top, store, "top").select(F.col("_group").alias("tree"), F.col("path").alias("_rest"), F.col("subroot").alias("root")),
                 "roots")
-    return rows.join(top, "tree").select(*[F.col("kept")[c].alias(c) for c in keep], "leaf", "subroot", "root",
+    return rows.join(sized(top), "tree").select(*[F.col("kept")[c].alias(c) for c in keep], "leaf", "subroot", "root",
                                          F.concat("path", "_rest").alias("path"))
