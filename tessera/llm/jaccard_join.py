@@ -6,10 +6,11 @@ agree in at least one part. So each set sends one signature per part, a hash of
 and similar sets always share one. Spare parts allow leaving out parts with no more than one element,
 which unrelated sets would share by chance.
 
-The join then works on sets that share a signature: first each with one representative per signature,
-which links nearly all copies, then every remaining pair across the groups found so far, filtered by a
-parity sketch that never drops a similar pair. Each pair is confirmed on the full sets, so the result is
-exact up to collisions of 52-bit hashes. Equal sets are joined beforehand and count as one.
+The join then works on sets that share a signature. First each set is compared with the one that leads most of its
+signatures, which links nearly all copies into groups. Then groups that share a signature are compared by
+parity sketches, which never miss a similar pair; those that may hold one form a cluster, and inside it their
+full sets decide. Comparisons happen in blocks that return only links between groups, so there are never more links
+than sets. The result is exact up to collisions of 52-bit hashes. Equal sets are joined beforehand and count as one.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tessera.session import run_dir
 
 HASH_BITS = 52
 #: A sketch has at least this many bits, and at least ``BITS_PER_GRAM`` for each element of its set.
-LEAST_BITS, BITS_PER_GRAM = 512, 4
+LEAST_BITS, BITS_PER_GRAM = 128, 1
 #: Sets that share a signature are compared in blocks of this many.
 BLOCK = 512
 _HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -161,24 +162,27 @@ def _sign(width: int, percent: int):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature and set, those whose signature belongs to two sets or more, each once."""
-    held = np.empty((0, 2), np.int64)  # the last row so far, and whether it was passed on
+    """From rows sorted by signature and set, those whose signature belongs to two sets or more, each once.
+
+    ``leader`` is the first set with the signature.
+    """
+    held = np.empty((0, 3), np.int64)  # the last row so far, with its leader, and whether it was passed on
     passed = False
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-        rows = np.concatenate([held, rows])
-        fresh = np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])
-        was_held = len(held) > 0
-        rows = rows[fresh]
+        new = np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(1).to_numpy()])
+        rows = np.concatenate([held, new])
+        rows = rows[np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])]
         same = rows[1:, 0] == rows[:-1, 0]
+        starts = np.flatnonzero(np.concatenate([[True], ~same]))
+        rows[:, 2] = np.repeat(rows[starts, 2], np.diff([*starts, len(rows)]))
         send = np.concatenate([[False], same]) | np.concatenate([same, [False]])
         last_sent = bool(send[-1]) or (passed and len(rows) == 1)
-        if was_held and passed:
+        if len(held) and passed:
             send[0] = False
         held, passed = rows[-1:], last_sent
-        yield pa.RecordBatch.from_arrays([pa.array(rows[send, 0]), pa.array(rows[send, 1])], names=["sign", "key"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows[send, c]) for c in range(3)], names=["sign", "key", "leader"])
 
 
 class _Sketches:
@@ -229,27 +233,53 @@ def _filter_pairs(percent: int):
     return run
 
 
-def _pairs_in_blocks(percent: int):
-    """Candidate pairs of different groups among rows sorted by block; a block is held until it is complete."""
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many elements two sorted sets share."""
+    small, large = (a, b) if len(a) <= len(b) else (b, a)
+    return int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+
+
+def _links_in_blocks(percent: int, exact: bool):
+    """Links between groups among rows sorted by block; a block is held until it is complete.
+
+    Sets of one group are not compared, and groups that a link joins count as one from then on, so there are
+    fewer links than rows. With ``exact`` the rows carry full sets and a link is certain; otherwise they carry
+    sketches, and groups without a link have no similar sets.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            sign, i, j = (rows.column(c).to_numpy() for c in ("sign", "i", "j"))
-            key, label, n, own = (rows.column(c).to_numpy() for c in ("key", "label", "n", "own"))
-            bits = _Sketches(rows.column("sketch"))
-            left, step = np.arange(len(sign)), 0
+        def compare(rows: pa.Table) -> pa.RecordBatch:
+            spot, i, j, own, label = (rows.column(c).to_numpy() for c in ("spot", "i", "j", "own", "label"))
+            if exact:
+                sets = [np.frombuffer(g, np.uint64) for g in rows.column("grams").to_pylist()]
+                n = np.array([len(g) for g in sets], dtype=np.int64)
+                bits = _Sketches(_sketches(np.repeat(np.arange(len(n)), n), np.concatenate([np.empty(0, np.uint64), *sets]), n))
+            else:
+                n, bits = rows.column("n").to_numpy(), _Sketches(rows.column("sketch"))
+            names, group = np.unique(label, return_inverse=True)
+            links: list[tuple[int, int]] = []
+            left, step = np.arange(len(spot)), 0
             while len(left):
                 step += 1
-                left = left[left + step < len(sign)]
+                left = left[left + step < len(spot)]
                 right = left + step
-                same = (sign[left] == sign[right]) & (i[left] == i[right]) & (j[left] == j[right])
+                same = (spot[left] == spot[right]) & (i[left] == i[right]) & (j[left] == j[right])
                 left, right = left[same], right[same]  # a block is contiguous, so later steps only lose rows
                 # Two rows of one sub-block meet in the block's own comparison alone.
-                ask = (label[left] != label[right]) & ((own[left] != own[right]) | (i[left] == j[left]))
+                ask = (group[left] != group[right]) & ((own[left] != own[right]) | (i[left] == j[left]))
                 a, b = left[ask], right[ask]
                 ok = _may_link(n[a], n[b], lambda at: bits.differ(a[at], bits, b[at]), percent)
-                if ok.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(key[a[ok]], key[b[ok]])),
-                                                      pa.array(np.minimum(key[a[ok]], key[b[ok]]))], names=["a", "b"])
+                for x, y in zip(a[ok].tolist(), b[ok].tolist()):
+                    one, other = group[x], group[y]
+                    if one == other:
+                        continue
+                    if exact:
+                        common = _common(sets[x], sets[y])
+                        if 100 * common < percent * (n[x] + n[y] - common):
+                            continue
+                    links.append((names[one], names[other]))
+                    group[group == other] = one
+            ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
         held = None
         for batch in batches:
@@ -257,16 +287,32 @@ def _pairs_in_blocks(percent: int):
             rows = rows if held is None else pa.concat_tables([held, rows])
             if not rows.num_rows:
                 continue
-            sign, i, j = (rows.column(c).to_numpy() for c in ("sign", "i", "j"))
-            other = np.flatnonzero((sign != sign[-1]) | (i != i[-1]) | (j != j[-1]))
+            spot, i, j = (rows.column(c).to_numpy() for c in ("spot", "i", "j"))
+            other = np.flatnonzero((spot != spot[-1]) | (i != i[-1]) | (j != j[-1]))
             cut = int(other[-1]) + 1 if len(other) else 0
             held = rows.slice(cut)
-            yield from compare(rows.slice(0, cut))
+            yield compare(rows.slice(0, cut))
         if held is not None:
-            yield from compare(held)
+            yield compare(held)
     return run
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members(spot, key, label, side)`` dealt into blocks, so that all sets of a spot meet but those of its main group.
+
+    The main group, whose rows have ``side`` false, is often by far the largest. Its blocks only meet the
+    blocks of the others.
+    """
+    blocks = members.groupBy("spot").agg(F.ceil(F.count_if("side") / BLOCK).cast("long").alias("sides"),
+                                         F.ceil(F.count_if(~F.col("side")) / BLOCK).cast("long").alias("mains"))
+    place = F.xxhash64("key")
+    return (members.join(blocks, "spot")
+            .withColumn("own", F.when(F.col("side"), F.pmod(place, "sides")).otherwise(F.col("sides") + F.pmod(place, "mains")))
+            .withColumn("other", F.explode(F.sequence(
+                F.lit(0), F.col("sides") - 1 + F.when(F.col("side"), F.col("mains")).otherwise(F.lit(0)))))
+            .select("spot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "key", "label"))
+
+
 def _full_sets(width: int):
     """The whole n-gram set of every document, by its identity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,9 +333,7 @@ def _confirm(percent: int):
             keep = np.zeros(batch.num_rows, dtype=bool)
             for r, (a, b) in enumerate(zip(batch.column("ga"), batch.column("gb"))):
                 a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                small, large = (a, b) if len(a) <= len(b) else (b, a)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                common = int((large[at] == small).sum())
+                common = _common(a, b)
                 keep[r] = 100 * common >= percent * (len(a) + len(b) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
@@ -302,7 +346,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Two documents link when their sets of distinct word n-grams of ``width`` words have a Jaccard
     similarity of at least ``percent`` / 100; A-Z count as lower case. ``component_id`` is the smallest id that a
     document reaches over links, or its own. A document with fewer words has its whole sequence as its
-    one n-gram; NULL, empty and blank texts have no n-grams and link with nothing. Repeated rows stay.
+    one n-gram; NULL, empty and blank texts have no n-grams and link with nothing. Repeated rows stay, and a row
+    without an id links like any other.
     """
     spark = docs.sparkSession
     root = run_dir(spark, "jaccard_join")
@@ -316,55 +361,49 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sets = stored(rows.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
     shared = stored(texts.mapInArrow(_sign(width, percent), "sign long, key long").repartition("sign")
-                    .sortWithinPartitions("sign", "key").mapInArrow(_shared, "sign long, key long"), "shared")
+                    .sortWithinPartitions("sign", "key").mapInArrow(_shared, "sign long, key long, leader long"), "shared")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """The truly similar ones among stored candidate pairs ``(a, b)`` of sets."""
-        wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    def full_sets(keys: DataFrame, name: str) -> DataFrame:
+        """``key, grams`` of the wanted sets, hashed anew from one document of each."""
         # Stored, so that Spark sees how large it is: few enough ids spare a shuffle of all texts.
-        wanted = stored(wanted.join(sets.select("key", "doc_id"), "key").select("doc_id").distinct(), f"{name}_ids")
-        # Repeated ids may carry other texts, so the set is looked up by its identity after hashing.
-        grams = (texts.join(wanted, "doc_id", "left_semi")
+        wanted = stored(keys.join(sets.select("key", "doc_id"), "key").select(F.col("doc_id").alias("wanted")).distinct(), f"{name}_ids")
+        # Repeated or missing ids may carry other texts, so the set is looked up by its identity after hashing.
+        found = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
                  .mapInArrow(_full_sets(width), "key long, grams binary").dropDuplicates(["key"]))
-        grams = stored(grams, f"{name}_grams")
-        both = (pairs.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("ga")), "a")
-                .join(grams.select(F.col("key").alias("b"), F.col("grams").alias("gb")), "b"))
-        return stored(both.select("a", "b", "ga", "gb").mapInArrow(_confirm(percent), "a long, b long"), name)
+        return stored(found, f"{name}_grams")
 
+    # Each set with the one that leads most of its signatures: this links nearly all copies.
     facts = sets.select("key", "n", "sketch")
-    leaders = shared.groupBy("sign").agg(F.min("key").alias("b"))
-    first = shared.join(leaders, "sign").where("key != b").select(F.col("key").alias("a"), "b").distinct()
+    first = (shared.where("key != leader").groupBy(F.col("key").alias("a"), "leader").count()
+             .groupBy("a").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
     first = (first.join(facts.toDF("a", "na", "sa"), "a").join(facts.toDF("b", "nb", "sb"), "b")
              .select("a", "b", "na", "nb", "sa", "sb").mapInArrow(_filter_pairs(percent), "a long, b long"))
     first = stored(first, "first_pairs")
-    links = confirmed(first, "first")
-
-    groups = components(links)
-    members = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-        "sign", "key", F.coalesce("root", "key").alias("label"))
-    # Signatures whose sets are in several groups. The group of the first set is often by far the
-    # largest, and its own pairs need no comparison: its blocks only meet the blocks of the others.
-    mixed = (members.groupBy("sign").agg(F.min_by("label", "key").alias("main"), F.min("label").alias("lo"),
-                                         F.max("label").alias("hi")).where("lo != hi").select("sign", "main"))
-    members = stored(members.join(mixed, "sign").withColumn("side", F.col("label") != F.col("main")).drop("main"), "mixed")
-    blocks = members.groupBy("sign").agg(
-        F.ceil(F.count_if("side") / BLOCK).cast("long").alias("sides"),
-        F.ceil(F.count_if(~F.col("side")) / BLOCK).cast("long").alias("mains"))
-    spot = F.xxhash64("key")
-    block = (members.join(blocks, "sign")
-             .withColumn("own", F.when(F.col("side"), F.pmod(spot, "sides")).otherwise(F.col("sides") + F.pmod(spot, "mains")))
-             .withColumn("other", F.explode(F.sequence(
-                 F.lit(0), F.col("sides") - 1 + F.when(F.col("side"), F.col("mains")).otherwise(F.lit(0)))))
-             .select("sign", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "key", "label")
-             .join(facts, "key"))
-    order = ["sign", "i", "j"]
-    second = (block.repartition(*order).sortWithinPartitions(*order)
-              .select("sign", "i", "j", "own", "key", "label", "n", "sketch")
-              .mapInArrow(_pairs_in_blocks(percent), "a long, b long").distinct().join(first, ["a", "b"], "left_anti"))
-    second = stored(second, "second_pairs")
-    links = links.unionByName(confirmed(second, "second"))
-
-    groups = components(links)
+    grams = full_sets(first.select(F.col("a").alias("key")).union(first.select("b")).distinct(), "first")
+    links = stored(first.join(grams.toDF("a", "ga"), "a").join(grams.toDF("b", "gb"), "b").select("a", "b", "ga", "gb")
+                   .mapInArrow(_confirm(percent), "a long, b long"), "first_links")
+
+    # Groups that share a signature, and may hold similar sets by their sketches, form a cluster.
+    groups = components(links).withColumnRenamed("node", "key")
+    label = F.coalesce("root", "key").alias("label")
+    members = shared.join(groups, "key", "left").select(F.col("sign").alias("spot"), "key", label)
+    mixed = (members.groupBy("spot").agg(F.min_by("label", "key").alias("main"), F.min("label").alias("lo"),
+                                         F.max("label").alias("hi")).where("lo != hi").select("spot", "main"))
+    members = stored(members.join(mixed, "spot").withColumn("side", F.col("label") != F.col("main")).drop("main"), "mixed")
+    order = ["spot", "i", "j"]
+    near = (_in_blocks(members).join(facts, "key").repartition(*order).sortWithinPartitions(*order)
+            .select(*order, "own", "label", "n", "sketch").mapInArrow(_links_in_blocks(percent, exact=False), "a long, b long"))
+    clusters = components(stored(near.distinct(), "near_groups")).toDF("label", "spot")
+
+    # Inside a cluster the groups are compared by their full sets.
+    members = sets.select("key").join(groups, "key", "left").select("key", label).join(clusters, "label")
+    main = (members.groupBy("spot", "label").count().groupBy("spot")
+            .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
+    members = stored(members.join(main, "spot").select("spot", "key", "label", (F.col("label") != F.col("main")).alias("side")), "clusters")
+    grams = full_sets(members.select("key"), "second")
+    second = (_in_blocks(members).join(grams, "key").repartition(*order).sortWithinPartitions(*order)
+              .select(*order, "own", "label", "grams").mapInArrow(_links_in_blocks(percent, exact=True), "a long, b long"))
+    groups = components(links.unionByName(stored(second, "second_links")))
     ids = sets.select("key", "doc_id").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "doc_id", F.coalesce("root", "key").alias("root"))
     smallest = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))
