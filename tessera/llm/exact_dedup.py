@@ -1,8 +1,8 @@
 """Exact deduplication by sorting contents.
 
-Spark samples splitters and range-partitions the normalised texts, each partition is sorted
-(spilling to disk when it must), and equal texts then lie next to each other: comparing each
-text in full with the one before it finds the groups. Rows are ordered by (text, id), so a text
+Spark samples splitters and range-partitions the normalised texts by how they begin and, where this is equal,
+by their digest. Each partition is sorted (spilling to disk when it must), and equal texts then lie next to each
+other: comparing each text in full with the one before it finds the groups. Equal texts are ordered by id, so one
 that makes up a large share of the corpus is spread over several partitions. Only the first and
 the last group of a partition can continue in another one; a summary of at most two rows per
 partition joins these up.
@@ -31,6 +31,8 @@ MARKS = T.StructType([
     T.StructField("part", T.IntegerType()), T.StructField("run_keep", T.LongType()),
     T.StructField("run_size", T.LongType()), T.StructField("head", T.BooleanType()),
     T.StructField("open", T.BooleanType()), T.StructField("sha256", T.StringType())])
+#: How much of a text decides where it is sorted, before its digest does.
+KEY_CHARS = 32
 
 
 def normalised(text: Column) -> Column:
@@ -117,10 +119,13 @@ def _sorted_runs(docs: DataFrame, id_col: str, text_col: str, heads_only: bool)
     plain = {c: f"c{i}" for i, c in enumerate(columns)}
     rows = docs.select(*[F.col(f"`{c}`").alias(p) for c, p in plain.items()],
                        normalised(F.col(f"`{text_col}`")).alias(sort_text))
-    order = [F.col(sort_text), F.col(plain[id_col]).asc_nulls_last()]
-    schema = T.StructType([*[f for f in rows.schema.fields if f.name != sort_text], T.StructField("marks", MARKS)])
+    # The splitters that Spark samples are short: the start of the text and its digest, instead of the text.
+    sort_key = fresh_name(docs, "sort_key")
+    rows = rows.withColumn(sort_key, F.concat(F.left(F.col(sort_text), F.lit(KEY_CHARS)), F.sha2(sort_text, 256)))
+    order = [F.col(sort_key), F.col(plain[id_col]).asc_nulls_last()]
+    schema = T.StructType([*[f for f in rows.schema.fields if f.name not in (sort_text, sort_key)], T.StructField("marks", MARKS)])
     path = run_dir(spark, "exact_dedup")
-    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(sort_key)
      .mapInArrow(_mark_runs(sort_text, plain[id_col], heads_only), schema).write.parquet(path))
     runs = spark.read.schema(schema).parquet(path)
     m = F.col("marks")
