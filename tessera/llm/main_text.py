@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 from tessera.llm.chain_crf import ChainCRF, feature_ids, train
 
 BUCKETS = 1 << 13
+#: Ancestors of a block that are described by their tags; known class and id words count at any distance.
+NEAREST = 64
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
+#: A comment, a tag or a declaration. Quotes only hold a value after an equals sign, and what is never closed goes on to
+#: the end of the page, as in browsers; so no part of a page is read twice.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Their content is no markup: it goes on to the closing tag, or to the end of the page.
 _RAW = {"script", "style", "title", "textarea"}
@@ -41,31 +46,40 @@ _ENDS_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset",
 
 @dataclass
 class Block:
-    """A leaf block: its text, how much of it is links, and the (tag, names) of its ancestors, outermost first."""
+    """A leaf block: its text, how much of it is links, the (tag, names) of its nearest ancestors, outermost first, and
+    the names that the model knows of all its ancestors."""
     text: str
     linked: int
     around: tuple[tuple[str, str], ...]
+    cues: frozenset[str] = frozenset()
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of a page in order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, int]] = []  # tag, names, blocks before it
+    stack: list[tuple[str, str, int, frozenset[str]]] = []  # tag, names, blocks before it, known names up to here
+    opened: Counter[str] = Counter()
     pieces: list[tuple[str, bool]] = []
     around: tuple = ()
+    cues: frozenset[str] = frozenset()
+
+    def pop() -> tuple[str, str, int, frozenset[str]]:
+        opened[stack[-1][0]] -= 1
+        return stack.pop()
 
     def flush() -> None:
         text = " ".join("".join(t for t, _ in pieces).split())
         if text:
-            blocks.append(Block(text, sum(len(t) for t, link in pieces if link), around))
+            blocks.append(Block(text, sum(len(t) for t, link in pieces if link), around, cues))
         pieces.clear()
 
     def add(raw: str) -> None:
-        nonlocal around
+        nonlocal around, cues
         if raw:
             if not pieces:
-                around = tuple(s[:2] for s in stack if s[0] not in _INLINE and s[0] not in _HIDDEN)
-            pieces.append((html.unescape(raw), any(s[0] == "a" for s in stack)))
+                around = tuple(s[:2] for s in stack[-NEAREST:] if s[0] not in _INLINE and s[0] not in _HIDDEN)
+                cues = stack[-1][3] if stack else frozenset()
+            pieces.append((html.unescape(raw), opened["a"] > 0))
 
     at, size = 0, len(page)
     while at < size:
@@ -84,20 +98,23 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag not in _INLINE:
             flush()
         if mark[1]:
-            if any(tag == s[0] for s in stack):
-                while (closed := stack.pop())[0] != tag:
+            if opened[tag]:
+                while (closed := pop())[0] != tag:
                     pass
                 if tag in _HIDDEN:
                     del blocks[closed[2]:]
         elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else size
-        elif tag not in _VOID and not (mark[3].endswith("/") and (tag == "svg" or any(s[0] == "svg" for s in stack))):
+        elif tag not in _VOID and not (mark[3].endswith("/") and (tag == "svg" or opened["svg"])):
             closes = _ENDS.get(tag, {"p"} if tag in _ENDS_P else set())
             while closes and stack and (stack[-1][0] in closes or stack[-1][0] in _INLINE and any(s[0] in closes for s in stack[-4:])):
-                stack.pop()
-            if len(stack) < (400 if tag in _HIDDEN else 200):  # deeper elements count as part of their ancestor
-                stack.append((tag, " ".join(next(filter(None, m), "") for m in _NAMES.findall(mark[3])), len(blocks)))
+                pop()
+            names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(mark[3]))
+            above = stack[-1][3] if stack else frozenset()
+            known = CUES.intersection(_name_words(((tag, names),))) if names and tag not in _INLINE and tag not in _HIDDEN else above
+            stack.append((tag, names, len(blocks), above if known <= above else above | known))
+            opened[tag] += 1
     flush()
     return blocks
 
@@ -117,7 +134,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
         tags = dict.fromkeys(t for t, _ in reversed(b.around) if t not in ("html", "body", "div"))
         names += ["t:" + t for t in list(tags)[:8]]
         near = _name_words(b.around[-6:])
-        far = [n for n in _name_words(b.around) if n in CUES and n not in near[:12]] if len(b.around) > 6 or len(near) > 12 else []
+        far = sorted(b.cues.difference(near[:12]))
         names += ["n:" + n for n in near[:12] + far]
         rows.append(feature_ids(names, SLOTS, BUCKETS))
     return np.array(rows, dtype=np.int32).reshape(-1, SLOTS)

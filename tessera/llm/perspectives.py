@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.numbering import global_row_number
+
 #: Turns rendered together. Longer conversations continue in further parts, so no row grows without bound.
 PART_TURNS = 256
 SYSTEM = "system"
@@ -23,6 +25,9 @@ def render_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     in code points of ``text``: the assistant's words and the end mark. Repeated rows count once; turns of equal
     number follow each other by speaker and text; turns without a number come first. NULL speakers are
     users without a name, NULL texts are empty. A conversation without named speakers has no rows.
+
+    Every 256 turns begin a part, whatever their numbers. Each later part opens with the instructions that
+    open the conversation, which ``n_turns`` includes.
     """
     rows = turns.select(
         F.col(f"`{conv_col}`").alias("conv_id"), F.col(f"`{turn_col}`").cast("long").alias("turn"),
@@ -33,8 +38,17 @@ def render_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     opening = (F.when(own, F.lit("<|assistant|>\n")).when(F.col("speaker") == SYSTEM, F.lit("<|system|>\n"))
                .when(F.col("speaker").isNull(), F.lit("<|user|>\n")).otherwise(F.concat(F.lit("<|user|>\n"), F.col("speaker"), F.lit(": "))))
     line = F.struct("turn", "speaker", "said", opening.alias("opening"), own.alias("own"))
-    parts = (rows.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
-             .groupBy("conv_id", "assistant", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("long").alias("part"))
+    # A turn's place follows from its number among all turns, so that one long conversation needs no task of its own.
+    placed = global_row_number(rows, ["conv_id", "turn", "speaker", "said"], "place")
+    system = F.coalesce(F.col("speaker") == SYSTEM, F.lit(False))
+    bounds = placed.groupBy(F.col("conv_id").alias("in")).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.min(F.when(~system, F.col("place"))).alias("spoken"))
+    part = F.floor((F.col("place") - F.col("first")) / PART_TURNS)
+    opens = (F.col("place") < F.col("spoken")) & (part == 0)
+    later = F.when(opens, F.sequence(F.lit(0).cast("long"), F.floor((F.col("last") - F.col("first")) / PART_TURNS)))
+    turns = placed.join(bounds, F.col("conv_id").eqNullSafe(F.col("in"))).select(
+        "conv_id", "turn", "speaker", "said", F.explode(F.coalesce(later, F.array(part))).alias("part"))
+    parts = (turns.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).groupBy("conv_id", "assistant", "part")
              .agg(F.sort_array(F.collect_list(line)).alias("lines")))
     ending = "<|end|>"
     # Walk over the turns with the length so far and the spans found.
