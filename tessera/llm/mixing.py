@@ -104,6 +104,23 @@ def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  spot.alias("spot"), p["until"].alias("until")).alias(out))
 
 
+def _in_blocks(docs: DataFrame, id_col: str, source_col: str, block_tokens: int, options: dict) -> tuple[DataFrame, Column]:
+    """One row per use of a document, and its struct column: ``n_tokens, weight, copy, block``."""
+    planned = plan_mixture(docs, id_col=id_col, source_col=source_col, **options)
+    name = planned.columns[-1]
+    m, doc_id, source = F.col(name), F.col(f"`{id_col}`"), F.col(f"`{source_col}`")
+    total = planned.agg(F.sum(m["n_tokens"] * m["copies"])).first()[0] or 0
+    blocks = max(1, math.ceil(total / block_tokens))
+    copy_name = fresh_name(planned, "copy")
+    uses = planned.where(m["copies"] > 0).withColumn(copy_name, F.explode(F.sequence(F.lit(0), m["copies"] - 1)))
+    copy, whole = F.col(copy_name), F.floor(m["repeats"])
+    spot = F.when(copy < whole, copy + _unit(doc_id, source, copy)).otherwise(
+        whole + m["spot"] / F.greatest(m["until"], F.lit(1e-12)) * (m["repeats"] - whole))
+    block = F.least(F.floor(spot / m["repeats"] * blocks), F.lit(blocks - 1)).cast("long")
+    use = F.struct(m["n_tokens"].alias("n_tokens"), m["weight"].alias("weight"), copy.cast("long").alias("copy"), block.alias("block"))
+    return uses.withColumn(name, use).drop(copy_name), F.col(name)
+
+
 def mixture_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", block_tokens: int = 1 << 20,
                   **options) -> DataFrame:
     """Every use of every document: ``doc_id, source, n_tokens, weight, copy, block, place``.
@@ -111,25 +128,20 @@ def mixture_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "so
     Blocks hold about ``block_tokens`` tokens. A copy's block follows from its place in its source's
     permutations; ``place`` numbers the documents of a block in random order. See :func:`plan_mixture`.
     """
-    planned = plan_mixture(docs, id_col=id_col, source_col=source_col, **options)
-    m = F.col(planned.columns[-1])
-    uses = planned.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"), m.alias("m")).where("m.copies > 0")
-    total = uses.agg(F.sum(F.col("m.n_tokens") * F.col("m.copies"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_tokens))
-    uses = uses.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("m.copies") - 1)))
-    whole = F.floor("m.repeats")
-    spot = F.when(F.col("copy") < whole, F.col("copy") + _unit(F.col("doc_id"), F.col("source"), F.col("copy"))).otherwise(
-        whole + F.col("m.spot") / F.greatest("m.until", F.lit(1e-12)) * (F.col("m.repeats") - whole))
-    block = F.least(F.floor(spot / F.col("m.repeats") * blocks), F.lit(blocks - 1)).cast("long")
+    uses, use = _in_blocks(docs, id_col, source_col, block_tokens, options)
+    uses = uses.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"), use.alias("use")).select(
+        "doc_id", "source", "use.*")
     order = Window.partitionBy("block").orderBy(F.xxhash64("doc_id", "copy", "block"), "doc_id", "copy")
-    return uses.withColumn("block", block).select(
-        "doc_id", "source", F.col("m.n_tokens").alias("n_tokens"), F.col("m.weight").alias("weight"),
-        F.col("copy").cast("long").alias("copy"), "block", F.row_number().over(order).cast("long").alias("place"))
+    return uses.withColumn("place", F.row_number().over(order).cast("long"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, each as often as the mixture uses it, with their columns unchanged."""
-    planned = plan_mixture(docs, **options)
-    copies = F.col(planned.columns[-1])["copies"]
-    return planned.where(copies > 0).withColumn(fresh_name(planned, "copy"), F.explode(F.sequence(F.lit(1), copies))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", block_tokens: int = 1 << 20,
+                    **options) -> DataFrame:
+    """The rows of ``docs``, each as often as the mixture uses it, with their columns unchanged.
+
+    They lie in the order of :func:`mixture_order`: partition by partition, each block is a random mix of
+    the sources by their weights.
+    """
+    uses, use = _in_blocks(docs, id_col, source_col, block_tokens, options)
+    order = [use["block"], F.xxhash64(F.col(f"`{id_col}`"), use["copy"], use["block"])]
+    return uses.repartitionByRange(*order).sortWithinPartitions(*order).select(*[F.col(f"`{c}`") for c in docs.columns])

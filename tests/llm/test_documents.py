@@ -144,6 +144,34 @@ def test_quality_rules(docs, rows, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_a_large_family_around_the_threshold(spark):
+    """Many near copies of one text, each pair about as similar as the threshold asks, and rows without an id."""
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(700):
+        words = list(base)
+        for _ in range(draw.choice([2, 3, 4])):
+            words[draw.randrange(150)] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    rows = [(i if i % 50 else None, t) for i, t in enumerate(texts)]
+    sets = [set(zip(*[t.split()[k:] for k in range(5)])) for t in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if root[a] != root[b] and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    found = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id is not null")
+    groups = defaultdict(list)
+    for i, r in enumerate(root):
+        if i % 50:
+            groups[r].append(i)
+    assert len(groups) > 1
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: min(own) for own in groups.values() for i in own}
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
 def test_near_copies(docs, rows, empty, width, percent):
     sets = {}
@@ -174,8 +202,10 @@ def test_mixing(docs, rows, empty):
     for r in order:
         places[r.block].append(r.place)
     assert all(sorted(p) == list(range(1, len(p) + 1)) for p in places.values())
-    mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns and mixed.count() == len(order)
+    mixed = mixing.mixed_documents(docs, block_tokens=2000)
+    assert mixed.columns == docs.columns
+    # They lie in the order of the mixture, block by block.
+    assert [r.doc_id for r in mixed.collect()] == [r.doc_id for r in sorted(order, key=lambda r: (r.block, r.place))]
     assert mixing.mixture_order(empty).count() == 0
 
 
