@@ -96,9 +96,15 @@ def dataset_schema(df_schema: T.StructType) -> T.StructType:
                                                   T.StructField("batch", T.StringType(), True)])
 
 
-def write_fragments(df: DataFrame, path: str, batch: str) -> None:
-    """Write rows with ``bucket`` under ``path``, replacing only this batch's partitions."""
-    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+def write_fragments(df: DataFrame, path: str, batch: str, sort_by: str | None = None) -> None:
+    """Write rows with ``bucket`` under ``path``, replacing only this batch's partitions.
+
+    Files sorted by a column have row groups with narrow bounds, so a filter on it skips most of them.
+    """
+    rows = df.withColumn("batch", F.lit(batch))
+    if sort_by:
+        rows = rows.sortWithinPartitions("bucket", sort_by)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(path))
 
 
@@ -112,7 +118,7 @@ def write_layout(df: DataFrame, path: str, layout: Layout, batch: str = "base")
     """Write a bucketed DataFrame as a new layout dataset and record its descriptor."""
     layout_table(df.sparkSession, layout).write.mode("overwrite").parquet(f"{path}/_layout")
     write_batch(df.sparkSession.createDataFrame([(0,)], "start long"), f"{path}/_starts", batch)
-    write_fragments(df, path, batch)
+    write_fragments(df, path, batch, sort_by="rating" if "rating" in df.columns else None)
 
 
 def read_layout(spark: SparkSession, path: str) -> Layout:

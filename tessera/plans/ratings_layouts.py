@@ -7,14 +7,15 @@ text file can be read into the same shape with
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import partitioning as pt
 from tessera.operators import ratings_file as rf
-from tessera.session import run_dir
+from tessera.session import checkpoint_root, run_dir
 from tessera.sources.sinks import write_delimited
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 
 #: Fragments per layout in the standard reports.
 FRAGMENTS = 5
@@ -96,11 +97,33 @@ def ratings_layout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         pt.fragment_summary(by_rr, pt.Layout("rrobin", FRAGMENTS)))
 
 
+def stored_layouts(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the ratings and both layouts built from the ratings file as it is now.
+
+    They are built by the first caller and then shared: a small table names the folder once it is complete, under
+    a name that follows from the file's parts, their sizes and times. So a changed file gets new layouts,
+    and a build that stops halfway is never read.
+    """
+    parts = (spark.read.parquet(table_path(data_dir, "rating_lines"))
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             .agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()[0])
+    index = f"{checkpoint_root(spark)}/tessera-layouts"
+    known = f"{index}/source={parts}-{FRAGMENTS}"
+    schema = "root string, source string"
+    try:
+        for row in spark.read.schema(schema).option("basePath", index).parquet(known).take(1):
+            pt.read_layout(spark, f"{row['root']}/range")
+            return row["root"]
+    except AnalysisException:
+        pass  # not built yet, or cleared away since
+    root = run_dir(spark, "layouts")
+    store_ratings(_stored_loaded(spark, data_dir, root), root)
+    spark.createDataFrame([(root,)], "root string").write.mode("append").parquet(known)
+    return root
+
+
 def _lookup_export(spark: SparkSession, data_dir: str, lo: float, hi: float, name: str) -> DataFrame:
-    by_range, by_rr, root = _both_layouts(spark, data_dir)
-    found = pt.lookup(by_range, pt.Layout("range", FRAGMENTS), by_rr, lo, hi)
-    write_delimited(found, f"{root}/{name}", sep=",", order_by=pt.export_order())
-    return found
+    return lookup_stored(spark, stored_layouts(spark, data_dir), lo, hi, f"{run_dir(spark, 'lookups')}/{name}")
 
 
 def ratings_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

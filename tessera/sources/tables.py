@@ -26,6 +26,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "ratings": _schema(("userid", L), ("movieid", L), ("rating", D), ("timestamp", L)),
     "tags": _schema(("userid", L), ("movieid", L), ("tagid", L), ("timestamp", L)),
     "rating_lines": _schema(("line_no", L), ("line", S)),
+    "trip_lines": _schema(("line_no", L), ("line", S)),
+    "business_lines": _schema(("line_no", L), ("line", S)),
     "trips": _schema(("trip_id", L), ("vendor_id", S), ("medallion", S), ("pickup_time", S),
                      ("dropoff_time", S), ("passenger_count", T.IntegerType()), ("trip_distance", D),
                      ("pickup_point", S), ("dropoff_point", S), ("fare_amount", D),

@@ -57,7 +57,10 @@ def read_ratings(spark: SparkSession, path: str, max_rows: int | None = None) ->
     kept, the skipped ones not counting.
     """
     if max_rows is not None:
-        rows = rf.head(rf.parse_rating_lines(read_rating_lines(spark, path)), max_rows)
+        # A line's place stands in for its number: each task keeps its first rows, and nothing is sorted or stored.
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line"))
+        rows = rf.head(rf.parse_rating_lines(lines), max_rows)
     else:
         lines = spark.read.text(path).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
         rows = rf.loaded(rf.parse_rating_lines(lines))

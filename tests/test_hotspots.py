@@ -159,3 +159,18 @@ def test_hotspot_command_writes_both_outputs(spark, sf001):
     summary = {r.analysis: r.rows for r in jobs.hotspot_entry(spark, sf001).collect()}
     assert summary["hot_zones"] == len(duck_rows(zn.HOT_ZONE_ANALYSIS_SQL, sf001))
     assert summary["hot_cells"] == len(duck_rows(hc.CELL_COUNTS_SQL, sf001))
+
+
+def test_zone_join_reads_and_parses_trips_once(spark, sf001):
+    plan = jobs.points_in_zones(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("trips.parquet") == 1 and "BroadcastHashJoin" in plan
+    parsing = [line for line in plan.splitlines() if "pickup_point" in line and "Scan" not in line]
+    assert len(parsing) == 1 and "Filter" not in parsing[0]
+
+
+def test_many_zones_are_joined_without_a_broadcast(spark, sf001, monkeypatch):
+    zones, trips = spark.read.parquet(f"{sf001}/zones.parquet"), spark.read.parquet(f"{sf001}/trips.parquet")
+    monkeypatch.setattr(zn, "MOST_BROADCAST", 0)
+    found = zn.points_in_zones(trips, zones)
+    assert "_salt" in found._jdf.queryExecution().analyzed().toString()
+    assert_matches_sql(found, zn.POINTS_IN_ZONES_SQL, sf001)

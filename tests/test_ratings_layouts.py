@@ -95,3 +95,27 @@ def test_numbering_matches_a_global_row_number(spark, sf001):
     from tessera.functions.numbering import global_row_number
     got = sorted((r.line_no, r.k) for r in global_row_number(rows, ["line_no"], "k", ranges=7).collect())
     assert [k for _, k in got] == list(range(1, len(got) + 1))
+
+
+def _files(root) -> set[str]:
+    return {str(f) for f in root.rglob("*.parquet")}
+
+
+def test_lookups_share_stored_layouts_until_the_file_changes(spark, tmp_path):
+    from pathlib import Path
+    from tessera.session import checkpoint_root
+    lines = [f"{i}::{i % 7}::{i % 11 / 2}::0" for i in range(3000)]
+    _lines(spark, lines).write.parquet(f"{tmp_path}/rating_lines.parquet")
+    first = jobs.stored_layouts(spark, str(tmp_path))
+    before = _files(Path(checkpoint_root(spark)))
+    found = jobs.ratings_point_lookup(spark, str(tmp_path))
+    assert found.count() == 2 * sum(i % 11 == 8 for i in range(3000))
+    assert _files(Path(checkpoint_root(spark))) == before and jobs.stored_layouts(spark, str(tmp_path)) == first
+    assert "GreaterThanOrEqual(rating,4.0)" in found._jdf.queryExecution().executedPlan().toString()
+    for kind in ("range", "rrobin"):  # sorted files: bounds of their row groups are narrow
+        for file in Path(first, kind).glob("bucket=*/batch=*/*.parquet"):
+            values = [r.rating for r in spark.read.parquet(str(file)).collect()]
+            assert values == sorted(values)
+    _lines(spark, lines[:10]).write.mode("overwrite").parquet(f"{tmp_path}/rating_lines.parquet")
+    assert jobs.stored_layouts(spark, str(tmp_path)) != first
+    assert jobs.ratings_range_lookup(spark, str(tmp_path)).count() == 2 * sum(1.5 <= i % 11 / 2 <= 3 for i in range(10))
