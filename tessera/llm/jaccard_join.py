@@ -3,8 +3,8 @@
 Two sets of similar size with a Jaccard similarity of at least g differ in at most k elements, where
 k follows from g and the size band. If the hash domain is cut into more than k parts, the two sets
 agree in at least one part. So each set sends one signature per part, a hash of its elements there,
-and similar sets always share one. Spare parts allow leaving out parts with no more than one element,
-which unrelated sets would share by chance.
+and similar sets always share one. Unrelated sets share small parts by chance, so there are spare parts, and each
+set leaves out its smallest ones.
 
 The join then works on sets that share a signature. First each set is compared with the one that leads most of its
 signatures, which links nearly all copies into groups. Then groups that share a signature are compared by
@@ -30,6 +30,8 @@ from tessera.session import run_dir
 HASH_BITS = 52
 #: A sketch has at least this many bits, and at least ``BITS_PER_GRAM`` for each element of its set.
 LEAST_BITS, BITS_PER_GRAM = 128, 1
+#: Parts that sets may leave out, as a share of the elements in which similar sets may differ.
+SPARE = 0.5
 #: Sets that share a signature are compared in blocks of this many.
 BLOCK = 512
 _HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -83,12 +85,17 @@ def _bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     low.append(low[-1] * 100 // percent + 1)
     most = np.array(low[1:]) - 1  # largest size in the band
     differ = (100 - percent) * 2 * most // (100 + percent)
-    spare = (0.03 * differ + 2 * np.sqrt(0.03 * differ) + 0.5).astype(np.int64)
+    spare = (SPARE * differ).astype(np.int64)
     return np.array(low), differ + 1 + spare, spare
 
 
 def signatures(row: np.ndarray, gram: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, signature)`` of ``n`` sets for the band of their size and for the next one."""
+    """``(row, signature)`` of ``n`` sets for the band of their size and for the next one.
+
+    Every set leaves out as many parts as its band has to spare, the first ones in one order of all possible parts: by
+    number of elements, then by hash. Similar sets agree in one part more than that. Of the two, take
+    the one that leaves out more of this order: it sends one of the parts they agree in, and so does the other.
+    """
     sizes = np.bincount(row, minlength=n)
     if not len(row):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -96,6 +103,10 @@ def signatures(row: np.ndarray, gram: np.ndarray, n: int, percent: int) -> tuple
     own_band = np.searchsorted(low, sizes, "right") - 1
     mixed, high = mix(gram), gram >> np.uint64(HASH_BITS - 32)
     out_rows, out_signs = [], []
+
+    def sign(at: np.ndarray, band: np.ndarray, part: np.ndarray, content: np.ndarray) -> np.ndarray:
+        return mix(content ^ mix((band[at].astype(np.uint64) << np.uint64(40)) + part.astype(np.uint64) + np.uint64(1)))
+
     for up in (0, 1):
         band = np.maximum(own_band, 0) + up
         parts, spare = all_parts[band], all_spare[band]
@@ -103,20 +114,20 @@ def signatures(row: np.ndarray, gram: np.ndarray, n: int, percent: int) -> tuple
         first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (part[1:] != part[:-1])]))
         content, count = np.add.reduceat(mixed, first), np.diff([*first, len(row)])
         at, part = row[first], part[first]
-        full = np.bincount(at, weights=count > 1, minlength=n).astype(np.int64)
-        poor = parts - full > spare  # too many small parts to leave them out
-        send = (count > 1) | poor[at]
-        rows, numbers, contents = [at[send]], [part[send]], [content[send]]
-        for r in np.flatnonzero(poor & (sizes > 0)):  # their empty parts
-            filled = part[np.searchsorted(at, r):np.searchsorted(at, r, "right")]
-            empty = np.setdiff1d(np.arange(parts[r]), filled, assume_unique=True)
-            rows.append(np.full(len(empty), r))
-            numbers.append(empty)
-            contents.append(np.zeros(len(empty), np.uint64))
-        at, part, content = np.concatenate(rows), np.concatenate(numbers), np.concatenate(contents)
-        place = mix((band[at].astype(np.uint64) << np.uint64(40)) + part.astype(np.uint64) + np.uint64(1))
-        out_rows.append(at)
-        out_signs.append(mix(content ^ place))
+        signs = sign(at, band, part, content)
+        filled = np.bincount(at, minlength=n)
+        begin = np.cumsum(filled) - filled
+        place = (np.minimum(count, 255).astype(np.uint64) << np.uint64(56)) | (signs >> np.uint64(8))
+        order = np.lexsort((place, at))
+        rank = np.arange(len(at)) - begin[at]  # after sorting, rows still follow each other
+        out_rows.append(at[order][rank >= (spare - (parts - filled))[at]])
+        out_signs.append(signs[order][rank >= (spare - (parts - filled))[at]])
+        for r in np.flatnonzero((parts - filled > spare) & (sizes > 0)):  # more empty parts than may be left out
+            own = part[begin[r]:begin[r] + filled[r]]
+            empty = np.setdiff1d(np.arange(parts[r]), own, assume_unique=True)
+            signs_here = np.sort(sign(np.full(len(empty), r), band, empty, np.zeros(len(empty), np.uint64)))[spare[r]:]
+            out_rows.append(np.full(len(signs_here), r))
+            out_signs.append(signs_here)
     return np.concatenate(out_rows), np.concatenate(out_signs)
 
 
