@@ -378,13 +378,15 @@ def approx_rating_quantiles_per_genre(ratings: DataFrame, hasagenre: DataFrame,
 
 MOVIE_SIMILARITY_SQL = f"""
 WITH cur AS ({LATEST_RATINGS_SQL}),
-r AS (SELECT userid, movieid, rating FROM cur WHERE rating IS NOT NULL),
+r AS (SELECT userid, movieid, CAST(round(rating * 100) AS BIGINT) AS rating FROM cur WHERE rating IS NOT NULL),
 p AS (SELECT a.movieid AS a, b.movieid AS b, count(*) AS common_raters,
              sum(a.rating * b.rating) AS dot, sum(a.rating * a.rating) AS na, sum(b.rating * b.rating) AS nb
       FROM r a JOIN r b ON a.userid = b.userid AND a.movieid <> b.movieid
       GROUP BY a.movieid, b.movieid HAVING count(*) >= 5),
-c AS (SELECT a, b, common_raters, dot / (sqrt(na) * sqrt(nb)) AS cosine FROM p WHERE na > 0 AND nb > 0),
-k AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY round(cosine, 12) DESC, common_raters DESC, b) AS rank
+c AS (SELECT a, b, common_raters, dot / (sqrt(na) * sqrt(nb)) AS cosine,
+             dot::DOUBLE * abs(dot)::DOUBLE / (na::DOUBLE * nb::DOUBLE) AS square
+      FROM p WHERE na > 0 AND nb > 0),
+k AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY square DESC, common_raters DESC, b) AS rank
       FROM c)
 SELECT a AS movieid, CAST(rank AS INTEGER) AS rank, b AS similar_movieid, common_raters, cosine FROM k WHERE rank <= 10
 """
@@ -397,10 +399,12 @@ def movie_similarity(ratings: DataFrame, k: int = 10, min_common: int = 5) -> Da
     self-join on the user; a user with very many ratings is a skewed join key, which
     adaptive execution splits across tasks. Per-pair sums are partial aggregates; norms
     run over the common raters only. Pairs need ``min_common`` raters; a zero norm gives
-    no cosine and no row. Ranks order by cosine (compared to 12 decimals, so values equal
-    in exact arithmetic tie), then common raters desc, then the other movie's id.
+    no cosine and no row. Ranks order by cosine, then common raters desc, then the other
+    movie's id. Ratings count in whole hundredths, so sums are exact, and cosines are compared by
+    their signed squares: equal ones tie, and close ones do not.
     """
-    r = latest_ratings(ratings).where(F.col("rating").isNotNull()).select("userid", "movieid", "rating")
+    r = latest_ratings(ratings).where(F.col("rating").isNotNull()).select(
+        "userid", "movieid", F.round(F.col("rating") * 100).cast("long").alias("rating"))
     a = r.select("userid", F.col("movieid").alias("a"), F.col("rating").alias("ra"))
     b = r.select("userid", F.col("movieid").alias("b"), F.col("rating").alias("rb"))
     sums = (a.join(b, "userid").where(F.col("a") < F.col("b"))
@@ -409,10 +413,12 @@ def movie_similarity(ratings: DataFrame, k: int = 10, min_common: int = 5) -> Da
                  F.sum(F.col("ra") * F.col("ra")).alias("na"), F.sum(F.col("rb") * F.col("rb")).alias("nb"))
             .where((F.col("common_raters") >= min_common) & (F.col("na") > 0) & (F.col("nb") > 0)))
     cos = (F.col("dot") / (F.sqrt("na") * F.sqrt("nb"))).alias("cosine")
-    one_way = sums.select(F.col("a").alias("movieid"), F.col("b").alias("similar_movieid"), "common_raters", cos)
+    dot = F.col("dot").cast("double")
+    square = (dot * F.abs(dot) / (F.col("na").cast("double") * F.col("nb"))).alias("square")
+    one_way = sums.select(F.col("a").alias("movieid"), F.col("b").alias("similar_movieid"), "common_raters", cos, square)
     both = one_way.unionByName(one_way.select(F.col("similar_movieid").alias("movieid"),
-                                              F.col("movieid").alias("similar_movieid"), "common_raters", "cosine"))
-    w = Window.partitionBy("movieid").orderBy(F.desc(F.round("cosine", 12)), F.desc("common_raters"),
+                                              F.col("movieid").alias("similar_movieid"), "common_raters", "cosine", "square"))
+    w = Window.partitionBy("movieid").orderBy(F.desc("square"), F.desc("common_raters"),
                                               F.asc("similar_movieid"))
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("movieid", "rank", "similar_movieid", "common_raters", "cosine"))

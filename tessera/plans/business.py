@@ -73,13 +73,13 @@ def business_cluster_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three searches, each written to a path of its own."""
+    """Three searches, each written to a path of its own, where it replaces an earlier result."""
     out = run_dir(spark, "business_searches")
     searches = [bz.Search("verde", f"{out}/verde", city="Palo Verde"),
                 bz.Search("pizza", f"{out}/pizza", categories=("Pizza", "Bars"), latitude=33.50, longitude=-112.07,
                           max_miles=5.0),
                 bz.Search("nowhere", f"{out}/nowhere", city="Atlantis")]
-    return bz.run_searches(_documents(spark, data_dir), searches)
+    return bz.run_searches(_documents(spark, data_dir), searches, mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

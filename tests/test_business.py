@@ -92,3 +92,11 @@ def test_pairs_match_brute_force_on_the_sphere(spark):
     got = {(r.business_id_a, r.business_id_b) for r in bz.pairs_within(df, 0.01).collect()}
     assert got == expected
     assert ("z1", "z2") in got
+
+
+def test_a_search_replaces_its_earlier_output(spark, sf001, tmp_path):
+    businesses = spark.read.parquet(f"{sf001}/businesses.parquet")
+    for city in ("Palo Verde", "Atlantis"):
+        bz.run_searches(businesses, [bz.Search("s", f"{tmp_path}/out", city=city)], mode="overwrite")
+        lines = spark.read.text(f"{tmp_path}/out").count()
+        assert (lines > 0) == (city == "Palo Verde")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tessera.operators import demand
 from tessera.operators import recommend as rc
 from tessera.plans import learning as jobs
 
@@ -30,10 +31,34 @@ def test_recommendations_are_unrated_movies_of_the_catalog(spark, sf001):
     ratings, movies = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("ratings", "movies"))
     assert recs.join(ratings, ["userid", "movieid"]).count() == 0
     assert recs.join(movies, "movieid", "left_anti").count() == 0
-    usable = rc.usable_ratings(ratings).join(movies, "movieid", "left_semi")
+    usable = ratings.dropna(subset=["userid", "movieid", "rating"]).join(movies, "movieid", "left_semi")
     n_movies = usable.select("movieid").distinct()
     seen = (ratings.select("userid", "movieid").distinct().join(n_movies, "movieid").groupBy("userid").count())
-    wanted = usable.select("userid").distinct().join(seen, "userid").select(
+    # Every user who rated anything, whatever the rating or its time.
+    wanted = ratings.where("userid is not null").select("userid").distinct().join(seen, "userid", "left").fillna(0).select(
         "userid", F.least(F.lit(10), F.lit(n_movies.count()) - F.col("count")).alias("want"))
     found = recs.groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
     assert wanted.join(found, "userid", "left").where(F.coalesce("n", F.lit(0)) != F.col("want")).count() == 0
+
+
+def test_users_without_a_usable_rating_get_favourites(spark):
+    rows = spark.createDataFrame([(1, m, float(m % 5)) for m in range(30)], "userid bigint, movieid bigint, rating double")
+    rated = rows.unionByName(spark.createDataFrame([(2, 4, None), (2, 9, None), (3, 99, None)], rows.schema))
+    found = {(r.userid, r["rank"]): r.movieid for r in rc.recommend_favourites(rows, rated, k=4).collect()}
+    assert found == {(2, 1): 14, (2, 2): 19, (2, 3): 24, (2, 4): 29, (3, 1): 4, (3, 2): 9, (3, 3): 14, (3, 4): 19}
+    assert rc.recommend_favourites(rows, rows).count() == 0
+
+
+def test_demand_forecast_beats_the_mean_of_each_cell(spark):
+    """Made-up pickups with rush hours: the model predicts later weeks better than a flat mean, for every hour once."""
+    counts = spark.range(24 * 70).selectExpr("id", "timestamp_ntz '2023-01-01 00:00:00' + make_interval(0, 0, 0, 0, cast(id AS int)) AS hour_start",
+                                             "50 * IF(id % 24 BETWEEN 7 AND 9, 6 + id % 3, id % 2) AS n").where("n > 0")
+    counts = counts.selectExpr("1 AS x", "2 AS y", "hour_start", "n").unionAll(counts.where("id % 24 = 8").selectExpr("3", "2", "hour_start", "1"))
+    start, later = "2023-01-01 00:00:00", "2023-02-26 00:00:00"
+    model = demand.fit_demand(counts.where(f"hour_start < timestamp_ntz '{later}'"), start, 24 * 56)
+    predicted = demand.forecast(model, start, later, 24 * 14)
+    assert predicted.select("x", "y", "hour_start").distinct().count() == predicted.count() == 2 * 24 * 14
+    assert predicted.where("prediction IS NULL OR prediction < 0").count() == 0
+    report = demand.forecast_error(predicted, counts).first()
+    assert report.rmse_model < 0.5 * report.rmse_mean
+    assert demand.forecast(demand.fit_demand(counts.limit(0), start, 24), start, later, 24).count() == 0
