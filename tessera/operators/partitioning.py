@@ -8,6 +8,9 @@ interrupted append leaves each batch row exactly once. The layout's kind, fragme
 count and band bounds are stored beside the data in ``_layout`` (ignored by readers of
 the data, as its name starts with ``_``).
 
+Batches leave small files, which :mod:`tessera.operators.compaction` merges into a new batch. ``_merges`` then
+names the batches that it stands for, and readers skip those. ``_done`` lists the batches written in full.
+
 Fragments are written by every task in parallel; nothing is repartitioned by bucket,
 which with few fragments would funnel each fragment through one task.
 """
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.numbering import global_row_number
+from tessera.sources.tables import path_exists
 
 RANGE_PREFIX = "range_part"
 ROUND_ROBIN_PREFIX = "rrobin_part"
@@ -32,6 +36,10 @@ ROW_COLUMNS = ROW_SCHEMA.names
 #: Rows stored before each batch of a round-robin layout.
 STARTS = "start long, batch string"
 
+#: Which batch was merged into which; merged batches are told by their names.
+MERGES = "batch string, merged string"
+MERGED_PREFIX = "merged-"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -106,6 +114,7 @@ def write_fragments(df: DataFrame, path: str, batch: str, sort_by: str | None =
         rows = rows.sortWithinPartitions("bucket", sort_by)
     (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(path))
+    write_batch(df.sparkSession.range(1, numPartitions=1), f"{path}/_done", batch)
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:
@@ -130,13 +139,33 @@ def read_layout(spark: SparkSession, path: str) -> Layout:
     return Layout(kind, n)
 
 
+def read_merges(spark: SparkSession, path: str) -> dict[str, str]:
+    """The batches of a layout that were merged, each with the batch that now holds its rows."""
+    if not path_exists(spark, f"{path}/_merges"):
+        return {}
+    return {r["batch"]: r["merged"] for r in spark.read.schema(MERGES).parquet(f"{path}/_merges").collect()}
+
+
 def read_fragments(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
-    """A layout dataset with an explicit schema (an all-NULL or empty bucket still reads as INT)."""
-    return spark.read.schema(dataset_schema(row_schema)).parquet(path)
+    """A layout dataset with an explicit schema (an all-NULL or empty bucket still reads as INT).
+
+    The merges are read before the files are listed, so a merge that ends in between changes nothing here. Its
+    test is on a partition column: folders of batches that don't count are not scanned.
+    """
+    merges = read_merges(spark, path)
+    current = sorted(set(merges.values()) - set(merges))
+    batch = F.col("batch")
+    counts = ~batch.startswith(MERGED_PREFIX) & ~batch.isin(sorted(merges)) | batch.isin(current)
+    return spark.read.schema(dataset_schema(row_schema)).parquet(path).where(counts)
 
 
 def range_append(rows: DataFrame, path: str, batch: str, col: str = "rating") -> None:
-    """Band a batch with the stored layout and append it as partitions of ``batch``."""
+    """Band a batch with the stored layout and append it as partitions of ``batch``.
+
+    A batch that has been merged with others is stored for good: appending it again does nothing.
+    """
+    if batch in read_merges(rows.sparkSession, path):
+        return
     layout = read_layout(rows.sparkSession, path)
     write_fragments(range_partition(rows, layout, col), path, batch)
 
@@ -145,9 +174,12 @@ def round_robin_append(rows: DataFrame, path: str, batch: str, order_by: list[st
     """Deal a batch after the existing rows: with B rows stored by other batches, the j-th
     batch row in ``order_by`` order becomes row ``B + j`` of the cycle.
 
-    B is recorded with the layout, so a later rerun of the batch deals its rows as the first run did.
+    B is recorded with the layout, so a later rerun of the batch deals its rows as the first run did. Appending
+    a batch that has been merged with others does nothing.
     """
     spark = rows.sparkSession
+    if batch in read_merges(spark, path):
+        return
     layout = read_layout(spark, path)
     starts = spark.read.schema(STARTS).parquet(f"{path}/_starts")
     known = starts.where(F.col("batch") == F.lit(batch)).first()

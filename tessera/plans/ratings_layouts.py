@@ -7,11 +7,14 @@ text file can be read into the same shape with
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import partitioning as pt
+from tessera.operators.compaction import compact_fragments, fragment_files
 from tessera.operators import ratings_file as rf
 from tessera.session import checkpoint_root, run_dir
 from tessera.sources.sinks import write_delimited
@@ -150,6 +153,25 @@ def append_ratings(rows: DataFrame, root: str, batch: str) -> None:
     pt.round_robin_append(rows, f"{root}/rrobin", batch, ROW_ORDER)
 
 
+def compact_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the small files of both layouts under ``root``.
+
+    Returns ``(layout, stage, bucket, n_files, n_bytes)``, the files per fragment before and after, which are also
+    kept in a new folder under ``root/file_counts``.
+    """
+    def count(stage: str) -> DataFrame:
+        kinds = [fragment_files(spark, f"{root}/{kind}", pt.ROW_SCHEMA).select(F.lit(kind).alias("layout"), "*") for kind in ("range", "rrobin")]
+        return (pt.union_all(kinds).groupBy("layout", F.lit(stage).alias("stage"), "bucket")
+                .agg(F.sum("n_files").alias("n_files"), F.sum("n_bytes").alias("n_bytes")))
+
+    report = f"{root}/file_counts/{uuid.uuid4().hex[:12]}"
+    count("before").write.parquet(f"{report}/before")
+    for kind in ("range", "rrobin"):
+        compact_fragments(spark, f"{root}/{kind}", pt.ROW_SCHEMA, sort_by="rating")
+    count("after").write.parquet(f"{report}/after")
+    return spark.read.parquet(f"{report}/before", f"{report}/after")
+
+
 def lookup_stored(spark: SparkSession, root: str, lo: float, hi: float, out: str) -> DataFrame:
     """Ratings in ``[lo, hi]`` from the fragments stored under ``root``, also written to ``out`` as text."""
     by_range, by_rr = (pt.read_fragments(spark, f"{root}/{kind}", pt.ROW_SCHEMA) for kind in ("range", "rrobin"))

@@ -86,7 +86,8 @@ def test_range_lookup_prunes_partitions(spark, tmp_path):
     found = pt.lookup(by_range, pt.Layout("range", 5), by_rr, 2.5, 2.5)
     assert sorted(r.fragment for r in found.collect()) == ["range_part2", "rrobin_part1"]
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(bucket" in plan and "bucket#" in plan
+    filters = [scan.split("PushedFilters")[0] for scan in plan.split("PartitionFilters: ")[1:]]
+    assert any("isnotnull(bucket" in f and "bucket#" in f for f in filters)
     assert pt.lookup(by_range, pt.Layout("range", 5), by_rr, 3.0, 2.0).count() == 0
 
 
