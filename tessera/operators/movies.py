@@ -456,21 +456,54 @@ FROM s GROUP BY userid, session
 """
 
 
-def user_rating_sessions(ratings: DataFrame, gap_days: int = 30) -> DataFrame:
-    """Each user's ratings split into sessions at gaps longer than ``gap_days``.
-
-    Ratings are first summed per user, time slot and movie, so that a user with a large share of all
-    ratings reaches the window as a few rows (see :mod:`tessera.functions.sessions`).
-    """
+def _session_parts(ratings: DataFrame, gap_days: int) -> DataFrame:
+    """Sums of each user's ratings per time slot and movie, with the number of the ``session`` they belong to."""
     gap = gap_days * 86400
     sums = (ratings.where(F.col("userid").isNotNull() & F.col("timestamp").isNotNull())
             .groupBy("userid", time_slot(F.col("timestamp"), gap).alias("slot"), "movieid")
             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"),
                  F.sum("rating").alias("total"), F.count("rating").alias("rated")))
     spans = sums.groupBy("userid", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    sessions = number_sessions(spans, "userid", gap).select("userid", "slot", "session")
-    return (sums.join(sessions, ["userid", "slot"]).groupBy("userid", "session")
+    start = F.min("first").over(Window.partitionBy("userid", "session")).alias("session_start")
+    return sums.join(number_sessions(spans, "userid", gap).select("userid", "slot", "session", start), ["userid", "slot"])
+
+
+def user_rating_sessions(ratings: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Each user's ratings split into sessions at gaps longer than ``gap_days``.
+
+    Ratings are first summed per user, time slot and movie, so that a user with a large share of all
+    ratings reaches the window as a few rows (see :mod:`tessera.functions.sessions`).
+    """
+    return (_session_parts(ratings, gap_days).groupBy("userid", "session")
             .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
                  F.sum("n").alias("n_ratings"), F.countDistinct("movieid").alias("n_movies"),
                  F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"))
             .drop("session"))
+
+
+def user_session_genres(ratings: DataFrame, has_genre: DataFrame, genres: DataFrame, gap_days: int = 30) -> DataFrame:
+    """The genres that each user rated most in each session of :func:`user_rating_sessions`; ties all count.
+
+    Columns: ``userid, session_start, genreid, name, n_ratings``. Sessions without a rating of a movie with a known
+    genre give no row.
+    """
+    links = has_genre.select("movieid", "genreid").distinct().join(genres.select("genreid"), "genreid", "left_semi")
+    counts = (_session_parts(ratings, gap_days).where("rated > 0").join(links, "movieid")
+              .groupBy("userid", "session_start", "genreid").agg(F.sum("rated").alias("n_ratings")))
+    most = F.max("n_ratings").over(Window.partitionBy("userid", "session_start"))  # no more rows than genres
+    return (counts.withColumn("most", most).where("n_ratings = most").join(genres, "genreid")
+            .select("userid", "session_start", "genreid", "name", "n_ratings"))
+
+
+USER_SESSION_GENRES_SQL = """
+WITH r AS (SELECT * FROM ratings WHERE userid IS NOT NULL AND timestamp IS NOT NULL),
+c AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY userid ORDER BY timestamp) <= 2592000
+                     THEN 0 ELSE 1 END AS cut FROM r),
+s AS (SELECT *, sum(cut) OVER (PARTITION BY userid ORDER BY timestamp) AS session FROM c),
+t AS (SELECT *, min(timestamp) OVER (PARTITION BY userid, session) AS session_start FROM s),
+n AS (SELECT userid, session_start, genreid, count(*) AS n_ratings
+      FROM t JOIN (SELECT DISTINCT movieid, genreid FROM hasagenre) USING (movieid)
+      WHERE rating IS NOT NULL AND genreid IN (SELECT genreid FROM genres) GROUP BY ALL)
+SELECT userid, session_start, genreid, name, n_ratings FROM n JOIN genres USING (genreid)
+QUALIFY n_ratings = max(n_ratings) OVER (PARTITION BY userid, session_start)
+"""

@@ -123,6 +123,12 @@ def trip_hourly_volume(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("trip_id").alias("n_trips")))
 
 
+def whole_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 to a time without zone."""
+    return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
 def taxi_shift_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each taxi's distinct valid pickup times into sessions at gaps over ``gap_minutes``.
 
@@ -130,8 +136,7 @@ def taxi_shift_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
     with a large share of all trips stays small.
     """
     ts = F.col("ts")
-    seconds = (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
-               + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+    seconds = whole_seconds(ts)
     times = (trips.select("medallion", parse_pickup_time(F.col("pickup_time")).alias("ts"))
              .where(ts.isNotNull() & F.col("medallion").isNotNull()))
     spans = (times.groupBy("medallion", time_slot(seconds, gap_minutes * 60).alias("slot"))

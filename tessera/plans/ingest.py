@@ -50,6 +50,10 @@ def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ti.trip_flows(read_table(spark, data_dir, "trips"))
 
 
+def taxi_idle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ti.taxi_idle_times(read_table(spark, data_dir, "trips"))
+
+
 def store_ratings(base: DataFrame, path: str) -> None:
     """Write the ratings store: the current rating per (user, movie) of ``base``."""
     write_keyed(mv.latest_ratings(base), path)

@@ -118,5 +118,9 @@ def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return mv.genre_monthly_trend(ratings, hasagenre, genres)
 
 
+def user_session_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.user_session_genres(*read_tables(spark, data_dir, "ratings", "hasagenre", "genres"))
+
+
 def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mv.user_rating_sessions(*read_tables(spark, data_dir, "ratings"))

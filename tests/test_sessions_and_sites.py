@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from table_checks import assert_matches_sql
 from tessera.operators import business as bz
 from tessera.operators import movies as mv
 from tessera.operators import trips as tr
+from tessera.operators import trips_ingest as ti
 from tessera.operators import zones as zn
 from tessera.plans import catalog, hotspots, ingest, movies, ratings_layouts
 from tessera.sources.tables import SCHEMAS, read_tables
@@ -24,6 +26,27 @@ def test_rating_sessions_and_trip_flows_equal_sql(spark, data_root, folder):
     assert_matches_sql(ingest.trip_flows(spark, data_dir), tr.TRIP_FLOWS_SQL, data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_session_genres_and_idle_times_equal_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(movies.user_session_genres(spark, data_dir), mv.USER_SESSION_GENRES_SQL, data_dir)
+    assert_matches_sql(ingest.taxi_idle_times(spark, data_dir), ti.TAXI_IDLE_TIMES_SQL, data_dir)
+
+
+def test_idle_times_of_hand_worked_trips(spark):
+    """Made-up trips: (trip_id, medallion, pickup and drop-off in minutes after noon)."""
+    def trip(i, taxi, picked, dropped):
+        start, end = (f"2023-05-01 {12 + m // 60}:{m % 60:02d}:00" for m in (picked, dropped))
+        return (i, "v", taxi, start, end, 1, 1.0, None, "(-73.985,40.755)", 5.0, datetime(2023, 6, 1))
+
+    rows = [trip(1, "a", 0, 10), trip(2, "a", 40, 50),  # exactly 30 minutes later
+            trip(3, "b", 0, 10), trip(4, "b", 41, 45), trip(5, "b", 45, 90),  # too late; at once; never
+            trip(6, "c", 25, 20), trip(7, "c", 35, 80),  # own pickup after the drop-off is not the next one
+            trip(8, "d", 25, 20), trip(9, "d", 25, 70)]  # another trip shares that time
+    found = ti.taxi_idle_times(spark.createDataFrame(rows + rows[:1], SCHEMAS["trips"])).collect()
+    assert [tuple(r)[2:] for r in found] == [(9, 4, (1800 + 0 + 900 + 300) / 4)]
+
+
 def test_a_gap_of_exactly_thirty_days_continues_a_session(spark):
     times = [-5, 0, 30 * DAY, 60 * DAY + 1, 60 * DAY + 1]
     rows = spark.createDataFrame([(7, 1, None if t < 0 else 4.0, t) for t in times], SCHEMAS["ratings"])
