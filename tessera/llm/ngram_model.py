@@ -69,7 +69,7 @@ def _chunk_rows(**columns: pa.Array) -> pa.RecordBatch:
 
 
 def _cut_chunks(segment_bits: int):
-    """Per chunk, a row for each text with its tokens, and one per segment with distinct n-grams and their training counts."""
+    """Per chunk, a row for each text with its tokens, and one per segment in use with distinct n-grams and their training counts."""
     def rows(chunk: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
         ids, held_out, token, lengths = zip(*held)
         held_out, lengths = pa.concat_arrays(held_out), np.concatenate(lengths)
@@ -86,13 +86,14 @@ def _cut_chunks(segment_bits: int):
         trained = np.repeat(~held_out.to_numpy(zero_copy_only=False), lengths)
         word_counts = np.bincount(which[trained], minlength=len(words)).astype(np.uint32)
         pair_counts = np.bincount(back[trained], minlength=len(pairs)).astype(np.uint32)
-        edges, shift = np.arange(1 << segment_bits, dtype=np.uint64)[1:], np.uint64(64 - segment_bits)
+        shift = np.uint64(64 - segment_bits)
+        used = np.union1d(words >> shift, pairs >> shift)  # so there are never more rows than n-grams
 
         def cut(keys: np.ndarray, values: np.ndarray) -> pa.Array:
-            return pa.array([part.tobytes() for part in np.split(values, np.searchsorted(keys >> shift, edges))], pa.binary())
+            return pa.array([part.tobytes() for part in np.split(values, np.searchsorted(keys >> shift, used[1:]))], pa.binary())
 
         yield _chunk_rows(
-            chunk=pa.array(np.full(1 << segment_bits, chunk)), segment=pa.array(np.arange(1 << segment_bits)), words=cut(words, words),
+            chunk=pa.array(np.full(len(used), chunk)), segment=pa.array(used.astype(np.int64)), words=cut(words, words),
             word_counts=cut(words, word_counts), pairs=cut(pairs, (pairs & _LOW).astype(np.uint32)), pair_counts=cut(pairs, pair_counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

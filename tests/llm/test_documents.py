@@ -97,6 +97,12 @@ def test_language_scores(docs, rows, empty):
     assert ngram_model.score_documents(empty).count() == 0
 
 
+def test_counts_do_not_depend_on_the_number_of_segments(docs, monkeypatch):
+    few = {r.doc_id: tuple(r)[1:6] for r in ngram_model.score_documents(docs).collect()}
+    monkeypatch.setattr(ngram_model, "SEGMENT_BYTES", 64)  # most segments then hold nothing of most texts
+    assert {r.doc_id: tuple(r)[1:6] for r in ngram_model.score_documents(docs).collect()} == few
+
+
 def test_rare_words_stay_known_in_a_large_corpus(spark):
     """What a text seen once adds to the model does not depend on how much else there is."""
     fill = spark.range(1000, 71000).selectExpr("id AS doc_id", "repeat('a ', 1200) AS text")
