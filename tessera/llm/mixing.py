@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import SPACE_CLASS, fresh_name
+from tessera.session import run_dir
 
 #: Cells in which the order of a source's last permutation is added up before one cell is looked at in full.
 CELLS = 4096
@@ -58,21 +59,27 @@ def _unit(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(2 ** 53))
 
 
+def _count_words(text_col: str) -> Column:
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    return F.regexp_count(text, F.lit(SPACE_CLASS.replace("[", "[^") + "+")).cast("long")
+
+
 def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                 max_repeats: float | None = 4.0, entropy: float | None = None, budget: int | None = None) -> DataFrame:
+                 max_repeats: float | None = 4.0, entropy: float | None = None, budget: int | None = None,
+                 tokens_col: str | None = None) -> DataFrame:
     """Add a struct column ``mix`` to ``docs``: ``n_tokens, weight, repeats, copies, spot``.
 
     ``copies`` is how often the document is used, ``repeats`` how often its source is on average. Tokens are
-    words. Without a ``budget`` (in tokens), it is the smallest one that uses every document at least once. A
+    words, unless ``tokens_col`` holds their numbers. Without a ``budget`` (in tokens), it is the smallest one that uses every document at least once. A
     document of the last, partial permutation is used if it starts within the budget. NULL sources form
     one source; a source without any words is used once. Repeated rows are used alike.
     """
     spark = docs.sparkSession
     out = fresh_name(docs, "mix")
     source = F.col(f"`{source_col}`")
-    n_tokens = F.regexp_count(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit(SPACE_CLASS.replace("[", "[^") + "+"))
+    n_tokens = F.col(f"`{tokens_col}`") if tokens_col else _count_words(text_col)
     spot = _unit(F.col(f"`{id_col}`"), source)
-    light = docs.select(source.alias("source"), n_tokens.cast("long").alias("n"), spot.alias("spot"))
+    light = docs.select(source.alias("source"), n_tokens.alias("n"), spot.alias("spot"))
     cells = (light.groupBy("source", F.floor(F.col("spot") * CELLS).alias("cell")).agg(F.sum("n").alias("n")))
     totals = [(r["source"], r["n"]) for r in cells.groupBy("source").agg(F.sum("n").alias("n")).collect()]
     shares = weights([t for _, t in totals], choose_exponent([t for _, t in totals], max_repeats, entropy))
@@ -97,7 +104,7 @@ def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     plan = plan.select(*[F.col(c).alias(n) for c, n in names.items()])
     p = {c: F.col(n) for c, n in names.items()}
     counted = fresh_name(docs, "n_words")  # counted before the join, which then need not carry texts nobody asks for
-    return docs.withColumn(counted, n_tokens.cast("long")).join(plan, source.eqNullSafe(p["plan_source"])).select(
+    return docs.withColumn(counted, n_tokens).join(plan, source.eqNullSafe(p["plan_source"])).select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.struct(F.col(counted).alias("n_tokens"), p["weight"].alias("weight"), p["repeats"].alias("repeats"),
                  (F.floor(p["repeats"]) + (spot <= p["until"]).cast("long")).cast("long").alias("copies"),
@@ -122,15 +129,19 @@ def _in_blocks(docs: DataFrame, id_col: str, source_col: str, block_tokens: int,
 
 
 def mixture_order(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", block_tokens: int = 1 << 20,
-                  **options) -> DataFrame:
+                  text_col: str = "text", **options) -> DataFrame:
     """Every use of every document: ``doc_id, source, n_tokens, weight, copy, block, place``.
 
     Blocks hold about ``block_tokens`` tokens. A copy's block follows from its place in its source's
-    permutations; ``place`` numbers the documents of a block in random order. See :func:`plan_mixture`.
+    permutations; ``place`` numbers the documents of a block in random order. Texts are read
+    once: their numbers of words are stored and serve every later step. See :func:`plan_mixture`.
     """
-    uses, use = _in_blocks(docs, id_col, source_col, block_tokens, options)
-    uses = uses.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"), use.alias("use")).select(
-        "doc_id", "source", "use.*")
+    path = f"{run_dir(docs.sparkSession, 'mixture')}/counts"
+    counts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"), _count_words(text_col).alias("words"))
+    counts.write.parquet(path)
+    stored = docs.sparkSession.read.schema(counts.schema).parquet(path)
+    uses, use = _in_blocks(stored, "doc_id", "source", block_tokens, {**options, "tokens_col": "words"})
+    uses = uses.select("doc_id", "source", use.alias("use")).select("doc_id", "source", "use.*")
     order = Window.partitionBy("block").orderBy(F.xxhash64("doc_id", "copy", "block"), "doc_id", "copy")
     return uses.withColumn("place", F.row_number().over(order).cast("long"))
 
