@@ -174,3 +174,14 @@ def test_many_zones_are_joined_without_a_broadcast(spark, sf001, monkeypatch):
     found = zn.points_in_zones(trips, zones)
     assert "_salt" in found._jdf.queryExecution().analyzed().toString()
     assert_matches_sql(found, zn.POINTS_IN_ZONES_SQL, sf001)
+
+
+@pytest.mark.parametrize("job", [
+    zn.hot_zones,
+])
+def test_no_result_broadcasts_many_zones(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(zn, "MOST_BROADCAST", 0)
+    zones, trips = spark.read.parquet(f"{sf001}/zones.parquet"), spark.read.parquet(f"{sf001}/trips.parquet")
+    plan = job(trips, zones)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_salt" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
