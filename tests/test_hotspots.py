@@ -177,7 +177,7 @@ def test_many_zones_are_joined_without_a_broadcast(spark, sf001, monkeypatch):
 
 
 @pytest.mark.parametrize("job", [
-    zn.hot_zones,
+    zn.hot_zones, zn.approx_distinct_taxis_per_zone,
 ])
 def test_no_result_broadcasts_many_zones(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(zn, "MOST_BROADCAST", 0)
