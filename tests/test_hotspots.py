@@ -177,7 +177,7 @@ def test_many_zones_are_joined_without_a_broadcast(spark, sf001, monkeypatch):
 
 
 @pytest.mark.parametrize("job", [
-    zn.hot_zones, zn.approx_distinct_taxis_per_zone, zn.points_in_zones, zn.zone_daily_counts, zn.zone_trip_stats,
+    zn.hot_zones, zn.approx_distinct_taxis_per_zone, zn.points_in_zones, zn.zone_daily_counts, zn.zone_trip_stats, zn.zone_hot_cells,
 ])
 def test_no_result_broadcasts_many_zones(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(zn, "MOST_BROADCAST", 0)
