@@ -91,7 +91,8 @@ def pairs_within(businesses: DataFrame, max_miles: float = 0.01) -> DataFrame:
     chord of ``max_miles``; two points that close lie in the same or adjacent cubes.
     Each business is joined from its own cube against the 27 cubes around every
     other, so each candidate pair meets once, and the exact haversine test decides.
-    No pole or date-line special cases are needed.
+    No pole or date-line special cases are needed. Spark judges the businesses by the size of their
+    compressed files and would broadcast them all; the hint has both sides shuffled.
     """
     side = chord_for_miles(max_miles) * 1.001 + 1e-12
     located = _located(businesses).select("business_id", "latitude", "longitude")
@@ -105,7 +106,7 @@ def pairs_within(businesses: DataFrame, max_miles: float = 0.01) -> DataFrame:
                            F.col("longitude").alias("lon_a"), "cx", "cy", "cz", F.explode(offsets).alias("o"))
               .select("business_id_a", "lat_a", "lon_a", (F.col("cx") + F.col("o.a")).alias("cx"),
                       (F.col("cy") + F.col("o.b")).alias("cy"), (F.col("cz") + F.col("o.c")).alias("cz")))
-    cand = around.join(home, ["cx", "cy", "cz"]).where(F.col("business_id_a") < F.col("business_id_b"))
+    cand = around.join(home.hint("merge"), ["cx", "cy", "cz"]).where(F.col("business_id_a") < F.col("business_id_b"))
     dist = haversine_miles(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return (cand.select("business_id_a", "business_id_b", dist.alias("distance_miles"))
             .where(F.col("distance_miles") <= F.lit(float(max_miles))))
@@ -116,17 +117,17 @@ def site_members(businesses: DataFrame, max_miles: float = 0.01) -> DataFrame:
 
     Located businesses are linked when at most ``max_miles`` apart; a site is a connected group of two
     or more, named by its smallest id. Businesses at the very same place are one node of the graph, so a
-    large building adds no pairs among its tenants.
+    large building adds no pairs among its tenants. No join broadcasts, as each side grows with the businesses.
     """
     located = _located(businesses).select("business_id", "latitude", "longitude", "categories")
     places = located.groupBy("latitude", "longitude").agg(F.min("business_id").alias("business_id"))
     links = pairs_within(places, max_miles).select(F.col("business_id_a").alias("a"), F.col("business_id_b").alias("b"))
     sites = smallest_reachable(places.select(F.col("business_id").alias("node")), links)
-    named = (places.join(sites, places["business_id"] == sites["node"])
+    named = (places.join(sites.hint("merge"), places["business_id"] == sites["node"])
              .select("latitude", "longitude", F.col("label").alias("site")))
-    members = located.join(named, ["latitude", "longitude"]).select("business_id", "site", "categories")
+    members = located.join(named.hint("merge"), ["latitude", "longitude"]).select("business_id", "site", "categories")
     shared = members.groupBy("site").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("site")
-    return members.join(shared, "site").select("business_id", "site", "categories")
+    return members.join(shared.hint("merge"), "site").select("business_id", "site", "categories")
 
 
 def cluster_sites(members: DataFrame) -> DataFrame:

@@ -94,6 +94,11 @@ def test_pairs_match_brute_force_on_the_sphere(spark):
     assert ("z1", "z2") in got
 
 
+def test_pairs_are_joined_without_a_broadcast(spark, sf001):
+    plan = bz.pairs_within(spark.read.parquet(f"{sf001}/businesses.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_search_replaces_its_earlier_output(spark, sf001, tmp_path):
     businesses = spark.read.parquet(f"{sf001}/businesses.parquet")
     for city in ("Palo Verde", "Atlantis"):
