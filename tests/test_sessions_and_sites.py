@@ -108,3 +108,8 @@ def test_empty_tables(spark, tmp_path, job):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     got = job(spark, str(tmp_path)).collect()
     assert all(r.rows_read == 0 for r in got) if job is catalog.movie_catalog_load else got == []
+
+
+def test_sites_are_found_without_a_broadcast(spark, sf001):
+    plan = bz.site_members(spark.read.parquet(f"{sf001}/businesses.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
