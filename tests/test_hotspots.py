@@ -185,3 +185,16 @@ def test_no_result_broadcasts_many_zones(spark, sf001, monkeypatch, job):
     plan = job(trips, zones)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_salt" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("run", [jobs.hotspot_entry])
+def test_stored_zone_counts_broadcast_no_tiles(spark, sf001, monkeypatch, run):
+    plans, counted = [], zn.hot_zones
+
+    def recorded(*args):
+        plans.append((found := counted(*args))._jdf.queryExecution().executedPlan().toString())
+        return found
+    monkeypatch.setattr(zn, "MOST_BROADCAST", 0)
+    monkeypatch.setattr(zn, "hot_zones", recorded)
+    assert run(spark, sf001).count() > 0
+    assert plans and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
