@@ -11,6 +11,7 @@ from tessera.operators import hotcells as hc
 from tessera.operators import trips as tr
 from tessera.operators import zones as zn
 from tessera.plans import hotspots as jobs
+from tessera.plans import streams as stream_jobs
 
 CASES = [
     (jobs.trip_points, tr.TRIP_POINTS_SQL, False),
@@ -187,7 +188,7 @@ def test_no_result_broadcasts_many_zones(spark, sf001, monkeypatch, job):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
-@pytest.mark.parametrize("run", [jobs.hotspot_entry])
+@pytest.mark.parametrize("run", [jobs.hotspot_entry, stream_jobs.trips_stream_zone_counts])
 def test_stored_zone_counts_broadcast_no_tiles(spark, sf001, monkeypatch, run):
     plans, counted = [], zn.hot_zones
 
