@@ -75,16 +75,17 @@ def taxi_idle_times(feed: DataFrame, limit_minutes: int = 30, grid: Grid = STUDY
     over its slots, and pickups at the same time are one row.
     """
     limit = limit_minutes * 60
-    used = feed.select("trip_id", "received_at", "medallion", "pickup_time", "dropoff_time", "dropoff_point")
-    trips = current_versions(used).select(
-        "medallion", whole_seconds(parse_pickup_time("pickup_time")).alias("picked"),
-        whole_seconds(parse_pickup_time("dropoff_time")).alias("dropped"), parse_point("dropoff_point").alias("p"))
+    parsed = feed.select("trip_id", "received_at", "medallion", parse_pickup_time("pickup_time").alias("up"),
+                         parse_pickup_time("dropoff_time").alias("off"), parse_point("dropoff_point").alias("p"))
+    # Parsed before the versions are compared: filters on times and cells then can't take copies of the parsing with them.
+    trips = current_versions(parsed.select(
+        "trip_id", "received_at", "medallion", whole_seconds(F.col("up")).alias("picked"), whole_seconds(F.col("off")).alias("dropped"),
+        grid.cell_x(F.col("p.lon")).alias("x"), grid.cell_y(F.col("p.lat")).alias("y")))
     pickups = (trips.where(F.col("medallion").isNotNull() & F.col("picked").isNotNull())
                .groupBy("medallion", F.col("picked").alias("time")).agg(F.count(F.lit(1)).alias("n")))
     slot = time_slot(F.col("time"), limit)
     pickups = pickups.select("medallion", F.explode(F.array(slot - limit, slot)).alias("slot"), "time", "n")
-    drops = (trips.select("medallion", F.col("dropped").alias("time"), "picked", grid.cell_x(F.col("p.lon")).alias("x"),
-                          grid.cell_y(F.col("p.lat")).alias("y"))
+    drops = (trips.select("medallion", F.col("dropped").alias("time"), "picked", "x", "y")
              .where(F.col("time").isNotNull() & grid.contains(F.col("x"), F.col("y"), F.lit(grid.min_z))))
     events = pickups.unionByName(drops.withColumn("slot", slot), allowMissingColumns=True)
 

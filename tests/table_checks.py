@@ -55,3 +55,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
 def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False):
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, duck_rows(sql, data_dir), ordered=ordered)
+
+
+def filters_that_parse(df) -> list[str]:
+    """Filters of the optimised plan that parse text, which they would do again for each use of a parsed value."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter" in line and "translate(" in line]

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from table_checks import assert_matches_sql
+from table_checks import assert_matches_sql, filters_that_parse
 from tessera.operators import business as bz
 from tessera.operators import movies as mv
 from tessera.operators import trips as tr
@@ -113,3 +113,7 @@ def test_empty_tables(spark, tmp_path, job):
 def test_sites_are_found_without_a_broadcast(spark, sf001):
     plan = bz.site_members(spark.read.parquet(f"{sf001}/businesses.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_idle_times_parse_no_text_in_filters(spark, sf001):
+    assert not filters_that_parse(ingest.taxi_idle_times(spark, sf001))
