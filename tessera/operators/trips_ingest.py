@@ -50,12 +50,13 @@ def quarantined(classified: DataFrame) -> DataFrame:
 def trip_flows(feed: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     """Current trips from each pickup cell to each drop-off cell, with their share of the pickup cell's
     trips and mean distance. Trips with an unreadable point or a cell outside the grid are left out."""
-    used = feed.select("trip_id", "received_at", "pickup_point", "dropoff_point", "trip_distance")
-    points = current_versions(used).select("trip_distance", parse_point("pickup_point").alias("a"),
-                                           parse_point("dropoff_point").alias("b"))
-    cells = points.select("trip_distance", grid.cell_x(F.col("a.lon")).alias("from_x"),
-                          grid.cell_y(F.col("a.lat")).alias("from_y"), grid.cell_x(F.col("b.lon")).alias("to_x"),
-                          grid.cell_y(F.col("b.lat")).alias("to_y"))
+    points = feed.select("trip_id", "received_at", "trip_distance", parse_point("pickup_point").alias("a"),
+                         parse_point("dropoff_point").alias("b"))
+    # Parsed before the versions are compared: a filter on the cells then can't take copies of the parsing with it.
+    cells = current_versions(points.select(
+        "trip_id", "received_at", "trip_distance", grid.cell_x(F.col("a.lon")).alias("from_x"),
+        grid.cell_y(F.col("a.lat")).alias("from_y"), grid.cell_x(F.col("b.lon")).alias("to_x"),
+        grid.cell_y(F.col("b.lat")).alias("to_y")))
     day = F.lit(grid.min_z)
     flows = (cells.where(grid.contains(F.col("from_x"), F.col("from_y"), day)
                          & grid.contains(F.col("to_x"), F.col("to_y"), day))

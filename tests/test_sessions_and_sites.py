@@ -115,5 +115,9 @@ def test_sites_are_found_without_a_broadcast(spark, sf001):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_trip_flows_parse_no_text_in_filters(spark, sf001):
+    assert not filters_that_parse(ingest.trip_flows(spark, sf001))
+
+
 def test_idle_times_parse_no_text_in_filters(spark, sf001):
     assert not filters_that_parse(ingest.taxi_idle_times(spark, sf001))
