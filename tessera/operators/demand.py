@@ -24,10 +24,10 @@ def hours_since(ts: Column, origin: str) -> Column:
 
 def cell_hours(feed: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     """Current trips counted per grid cell and clock hour: ``x, y, hour_start, n``; empty hours have no row."""
-    trips = current_versions(feed.select("trip_id", "received_at", "pickup_point", "pickup_time"))
-    parsed = trips.select(parse_point("pickup_point").alias("p"), parse_pickup_time("pickup_time").alias("ts"))
-    cells = parsed.select(grid.cell_x(F.col("p.lon")).alias("x"), grid.cell_y(F.col("p.lat")).alias("y"),
-                          hour_start(F.col("ts")).alias("hour_start"))
+    parsed = feed.select("trip_id", "received_at", parse_point("pickup_point").alias("p"), parse_pickup_time("pickup_time").alias("ts"))
+    # Parsed before the versions are compared: the filter on cells and hours then can't take copies of the parsing with it.
+    cells = current_versions(parsed.select("trip_id", "received_at", grid.cell_x(F.col("p.lon")).alias("x"),
+                                           grid.cell_y(F.col("p.lat")).alias("y"), hour_start(F.col("ts")).alias("hour_start")))
     inside = grid.contains(F.col("x"), F.col("y"), F.lit(grid.min_z)) & F.col("hour_start").isNotNull()
     return cells.where(inside).groupBy("x", "y", "hour_start").agg(F.count(F.lit(1)).alias("n"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from table_checks import filters_that_parse
 from tessera.operators import demand, fares
 from tessera.operators import recommend as rc
 from tessera.plans import learning as jobs
@@ -100,3 +101,7 @@ def test_tariff_is_found_despite_wrong_charges(spark):
     assert fares.expected_fares(fares.fit_fares(trips.limit(1)), trips).where("expected_fare >= 0 AND NOT isnan(expected_fare)").count() == 2000
     assert fares.fit_fares(trips.limit(0)) is None
     assert fares.expected_fares(None, trips).where("expected_fare = 0").count() == 2000
+
+
+def test_cell_hours_parse_no_text_in_filters(spark, sf001):
+    assert not filters_that_parse(demand.cell_hours(spark.read.parquet(f"{sf001}/trips.parquet")))
