@@ -8,7 +8,7 @@ led by ``received_at`` -- a partial aggregate, so repeats collapse map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import STUDY_GRID, Grid
@@ -31,20 +31,25 @@ def current_versions(feed: DataFrame) -> DataFrame:
 def classify(trips: DataFrame) -> DataFrame:
     """Trips with parsed ``pickup_ts``, ``lon``, ``lat`` and ``reason`` (NULL when valid,
     else ``bad_point``, ``bad_time`` or ``bad_point_and_time``)."""
-    point = parse_point(F.col("pickup_point"))
-    ts = parse_pickup_time(F.col("pickup_time"))
-    reason = (F.when(point.isNull() & ts.isNull(), F.lit("bad_point_and_time"))
-              .when(point.isNull(), F.lit("bad_point")).when(ts.isNull(), F.lit("bad_time")))
-    return trips.select("*", ts.alias("pickup_ts"), point["lon"].alias("lon"), point["lat"].alias("lat"),
-                        reason.alias("reason"))
+    parsed = trips.select("*", parse_pickup_time("pickup_time").alias("pickup_ts"), parse_point("pickup_point").alias("_point"))
+    no_point, no_time = F.col("_point").isNull(), F.col("pickup_ts").isNull()
+    reason = (F.when(no_point & no_time, F.lit("bad_point_and_time"))
+              .when(no_point, F.lit("bad_point")).when(no_time, F.lit("bad_time")))
+    return parsed.select("*", F.col("_point.lon").alias("lon"), F.col("_point.lat").alias("lat"), reason.alias("reason")).drop("_point")
+
+
+def _where_parsed(classified: DataFrame, condition: Column) -> DataFrame:
+    """Rows that meet a condition on parsed columns. Spark moves no filter below a row id, so the parsing is not copied into it."""
+    numbered = classified.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(condition & (F.col("_row") >= 0)).drop("_row")
 
 
 def clean_trips(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    return _where_parsed(classified, F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
+    return _where_parsed(classified, F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
 
 
 def trip_flows(feed: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:

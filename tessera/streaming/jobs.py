@@ -123,15 +123,15 @@ def ingest(trips: DataFrame, store: str, quarantine: str, checkpoint: str,
            once: bool = True) -> StreamingQuery:
     """Upsert each trip's latest record into the keyed table ``store``.
 
-    Every micro-batch keeps its latest row per trip and merges it into the store, where
+    Every micro-batch is merged into the store, where for each trip
     the row with the greater ``received_at`` wins, so corrections replace earlier
     versions and redeliveries change nothing. Invalid latest rows of each batch are
     also written to ``quarantine`` (partitioned by batch, replaced on replay).
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = ti.current_versions(batch.select(*ti.FEED_COLUMNS))
-        merge_keyed(latest, store, ti.current_versions)
-        bad = ti.quarantined(ti.classify(latest))
+        feed = batch.select(*ti.FEED_COLUMNS)
+        merge_keyed(feed, store, ti.current_versions)
+        bad = ti.quarantined(ti.classify(ti.current_versions(feed)))
         (bad.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine))
     return _start(trips, "append", checkpoint, once, foreach_batch=merge)

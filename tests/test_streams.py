@@ -7,8 +7,9 @@ import shutil
 
 import pytest
 
-from table_checks import assert_matches_sql, assert_same_rows
+from table_checks import assert_matches_sql, assert_same_rows, filters_that_parse
 from tessera.operators import hotcells as hc
+from tessera.operators import trips_ingest as ti
 from tessera.operators import zones as zn
 from tessera.plans import ingest
 from tessera.plans import movies as movie_jobs
@@ -61,3 +62,8 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
     # A new run with the same checkpoint picks up only the new files.
     sj.wait(sj.genre_average(sj.read_stream(spark, arrived, "ratings"), hasagenre, genres, out, ckpt))
     _assert_same(spark.read.parquet(out), movie_jobs.rating_per_genre(spark, sf001))
+
+
+def test_clean_and_rejected_trips_parse_no_text_in_filters(spark, sf001):
+    trips = ti.classify(spark.read.parquet(f"{sf001}/trips.parquet"))
+    assert not filters_that_parse(ti.clean_trips(trips)) and not filters_that_parse(ti.quarantined(trips))
