@@ -42,6 +42,24 @@ def test_recommendations_are_unrated_movies_of_the_catalog(spark, sf001):
     assert wanted.join(found, "userid", "left").where(F.coalesce("n", F.lit(0)) != F.col("want")).count() == 0
 
 
+def test_blocks_of_users_and_movies_find_the_best_unrated_ones(spark, monkeypatch):
+    """Made-up ratings; one user has rated nearly everything. Small blocks, so that every user meets several of movies."""
+    monkeypatch.setattr(rc, "USERS_PER_BLOCK", 7)
+    monkeypatch.setattr(rc, "MOVIES_PER_BLOCK", 100)
+    monkeypatch.setattr(rc, "SCORES_AT_ONCE", 300)
+    made = [(u, m, float((u * m) % 6)) for u in range(20) for m in range(250) if (u * 31 + m * 17) % 7 < 2 or u == 3 and m > 4]
+    rows = spark.createDataFrame(made, "userid bigint, movieid bigint, rating double")
+    fitted, fit = [], rc.ALS.fit
+    monkeypatch.setattr(rc.ALS, "fit", lambda self, df: fitted.append(fit(self, df)) or fitted[-1])
+    found = {(r.userid, r["rank"]): r.score for r in rc.recommend(rows, rows, k=6).collect()}
+    users, movies = ({r.id: r.features for r in f.collect()} for f in (fitted[0].userFactors, fitted[0].itemFactors))
+    rated = {(u, m) for u, m, _ in made}
+    for u in range(20):
+        scores = sorted((sum(x * y for x, y in zip(users[u], movies[m])) for m in range(250) if (u, m) not in rated), reverse=True)[:6]
+        got = [found[u, n] for n in range(1, len(scores) + 1)]
+        assert max(abs(x - y) for x, y in zip(got, scores)) < 1e-4 and (u, len(scores) + 1) not in found
+
+
 def test_users_without_a_usable_rating_get_favourites(spark):
     rows = spark.createDataFrame([(1, m, float(m % 5)) for m in range(30)], "userid bigint, movieid bigint, rating double")
     rated = rows.unionByName(spark.createDataFrame([(2, 4, None), (2, 9, None), (3, 99, None)], rows.schema))
