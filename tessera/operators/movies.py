@@ -16,6 +16,8 @@ registered under their own names; the tests compare both.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -392,12 +394,18 @@ SELECT a AS movieid, CAST(rank AS INTEGER) AS rank, b AS similar_movieid, common
 """
 
 
+#: Pairs of ratings that a task forms or sums; the number of tasks follows from it, so their memory stays the same.
+PAIRS_PER_TASK = 2_000_000
+#: The ratings of one user meet in squares of about so many by so many.
+RATINGS_PER_SQUARE = 1000
+
+
 def movie_similarity(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """For each movie, the ``k`` most similar movies by cosine over their common raters.
 
     Current ratings (latest per user and movie, non-NULL) are paired per user with a
-    self-join on the user; a user with very many ratings is a skewed join key, which
-    adaptive execution splits across tasks. Per-pair sums are partial aggregates; norms
+    self-join. The ratings of a user with very many are cut into squares, which are join keys
+    of their own, and the pairs are counted first to set the number of tasks. Norms
     run over the common raters only. Pairs need ``min_common`` raters; a zero norm gives
     no cosine and no row. Ranks order by cosine, then common raters desc, then the other
     movie's id. Ratings count in whole hundredths, so sums are exact, and cosines are compared by
@@ -405,19 +413,25 @@ def movie_similarity(ratings: DataFrame, k: int = 10, min_common: int = 5) -> Da
     """
     r = latest_ratings(ratings).where(F.col("rating").isNotNull()).select(
         "userid", "movieid", F.round(F.col("rating") * 100).cast("long").alias("rating"))
-    a = r.select("userid", F.col("movieid").alias("a"), F.col("rating").alias("ra"))
-    b = r.select("userid", F.col("movieid").alias("b"), F.col("rating").alias("rb"))
-    sums = (a.join(b, "userid").where(F.col("a") < F.col("b"))
-            .groupBy("a", "b")
+    per_user = r.groupBy("userid").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = per_user.agg(F.sum(F.col("_n").cast("double") * (F.col("_n") - 1) / 2)).first()[0] or 0
+    tasks = math.ceil(pairs / PAIRS_PER_TASK) or 1
+    sides = F.ceil(F.col("_n") / RATINGS_PER_SQUARE)
+    sized = r.join(per_user, "userid").select("userid", "movieid", "rating", F.pmod(F.xxhash64("movieid"), sides).alias("_own"),
+                                              F.explode(F.sequence(F.lit(0).cast("long"), sides - 1)).alias("_other"))
+    key = ["userid", "_row", "_column"]
+    a = sized.select("userid", F.col("_own").alias("_row"), F.col("_other").alias("_column"), F.col("movieid").alias("a"), F.col("rating").alias("ra"))
+    b = sized.select("userid", F.col("_other").alias("_row"), F.col("_own").alias("_column"), F.col("movieid").alias("b"), F.col("rating").alias("rb"))
+    sums = (a.repartition(tasks, *key).join(b.repartition(tasks, *key).hint("merge"), key).where(F.col("a") < F.col("b"))
+            .repartition(tasks, "a", "b").groupBy("a", "b")
             .agg(F.count(F.lit(1)).alias("common_raters"), F.sum(F.col("ra") * F.col("rb")).alias("dot"),
                  F.sum(F.col("ra") * F.col("ra")).alias("na"), F.sum(F.col("rb") * F.col("rb")).alias("nb"))
             .where((F.col("common_raters") >= min_common) & (F.col("na") > 0) & (F.col("nb") > 0)))
     cos = (F.col("dot") / (F.sqrt("na") * F.sqrt("nb"))).alias("cosine")
     dot = F.col("dot").cast("double")
     square = (dot * F.abs(dot) / (F.col("na").cast("double") * F.col("nb"))).alias("square")
-    one_way = sums.select(F.col("a").alias("movieid"), F.col("b").alias("similar_movieid"), "common_raters", cos, square)
-    both = one_way.unionByName(one_way.select(F.col("similar_movieid").alias("movieid"),
-                                              F.col("movieid").alias("similar_movieid"), "common_raters", "cosine", "square"))
+    ways = F.explode(F.array(*[F.struct(F.col(x).alias("movieid"), F.col(y).alias("similar_movieid")) for x, y in ("ab", "ba")]))
+    both = sums.select(ways.alias("way"), "common_raters", cos, square).select("way.*", "common_raters", "cosine", "square")
     w = Window.partitionBy("movieid").orderBy(F.desc("square"), F.desc("common_raters"),
                                               F.asc("similar_movieid"))
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,14 @@ def test_approximate_reports_within_bounds(spark, sf001):
         assert abs(est - exact[g]) <= 0.05 * exact[g]
     q = jobs.approx_rating_quantiles_per_genre(spark, sf001)
     assert q.where(F.col("p50") > F.col("p90")).count() == 0
+
+
+def test_similarity_forms_more_tasks_for_more_pairs(spark, sf001, monkeypatch):
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    monkeypatch.setattr(mv, "PAIRS_PER_TASK", 10_000)
+    monkeypatch.setattr(mv, "RATINGS_PER_SQUARE", 10)
+    found = mv.movie_similarity(ratings)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    tasks = {int(n) for n in re.findall(r"RepartitionByExpression .*\], (\d+)", plan)}
+    assert len(tasks) == 1 and min(tasks) > 8
+    assert_matches_sql(found, mv.MOVIE_SIMILARITY_SQL, sf001)
