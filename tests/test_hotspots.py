@@ -199,3 +199,28 @@ def test_stored_zone_counts_broadcast_no_tiles(spark, sf001, monkeypatch, run):
     monkeypatch.setattr(zn, "hot_zones", recorded)
     assert run(spark, sf001).count() > 0
     assert plans and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (zn.hot_zones, zn.HOT_ZONE_ANALYSIS_SQL), (zn.zone_daily_counts, zn.ZONE_DAILY_COUNTS_SQL), (zn.zone_trip_stats, zn.ZONE_TRIP_STATS_SQL),
+])
+def test_totals_of_many_zones(spark, sf001, monkeypatch, job, sql):
+    monkeypatch.setattr(zn, "MOST_BROADCAST", 0)
+    zones, trips = spark.read.parquet(f"{sf001}/zones.parquet"), spark.read.parquet(f"{sf001}/trips.parquet")
+    assert_matches_sql(job(trips, zones), sql, sf001)
+
+
+def test_points_inside_a_zone_are_summed_by_tile(spark, monkeypatch):
+    step = zn.SUM_TILE
+    zones = zn.valid_zones(spark.createDataFrame(
+        [(r,) for r in ["-1,-1,1,1", "-1,-1,1,1", "0,0,0,0", f"0,0,{step},{step}", "-180,-90,180,90", "-5000,-5000,5000,5000", "0.3,-7,0.31,7"]],
+        "rectangle string"))
+    pieces = zn.zone_pieces(zones.distinct())
+    # No tile is named twice, and their number follows the outline: the first zone covers 4096 x 4096 of the finest tiles.
+    assert pieces.count() == pieces.distinct().count() < 6 * 2500
+    edges = [-5000.0, -1.0, 0.0, step, 0.3, 0.31, 1.0, 7.0, 180.0, 5000.0]
+    near = [v + d for v in edges for d in (-1e-9, 0.0, 1e-9)] + [0.5, -0.7, 6000.0]
+    points = spark.createDataFrame([(x, y, 1) for x in near for y in near] + [(None, None, 1)], "lon double, lat double, _n long")
+    expected = {r.rectangle: r["count"] for r in zn.contained_pairs(points, zones).groupBy("rectangle").count().collect()}
+    monkeypatch.setattr(zn, "MOST_BROADCAST", 0)
+    assert {r.rectangle: r["_n"] for r in zn.contained_sums(points, zones, ["_n"]).collect()} == expected
