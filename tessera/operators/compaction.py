@@ -20,30 +20,33 @@ from tessera.operators.partitioning import MERGED_PREFIX, MERGES, read_fragments
 
 #: Size that merged files aim at.
 FILE_BYTES = 128 << 20
+#: Rows that merged files hold at most, about. One task sorts them, and ratings take many times their stored size in memory.
+FILE_ROWS = 2_000_000
 
 
 def fragment_files(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
-    """``(bucket, batch, n_files, n_bytes)`` of the files that readers of a layout scan; files without rows don't count."""
+    """``(bucket, batch, n_files, n_bytes, n_rows)`` of the files that readers of a layout scan; files without rows don't count."""
     files = read_fragments(spark, path, row_schema).select(
-        "bucket", "batch", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
-    return files.groupBy("bucket", "batch").agg(F.count("file").alias("n_files"), F.sum("size").alias("n_bytes"))
+        "bucket", "batch", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+    return (files.groupBy("bucket", "batch", "file", "size").agg(F.count(F.lit(1)).alias("rows")).groupBy("bucket", "batch")
+            .agg(F.count("file").alias("n_files"), F.sum("size").alias("n_bytes"), F.sum("rows").alias("n_rows")))
 
 
 def compact_fragments(spark: SparkSession, path: str, row_schema: T.StructType, sort_by: str,
-                      file_bytes: int = FILE_BYTES) -> bool:
-    """Merge the batches of a layout whose files are, on average, below half of ``file_bytes``.
+                      file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS) -> bool:
+    """Merge the batches of a layout whose files are, on average, below half of ``file_bytes`` and of ``file_rows``.
 
-    Afterwards these rows lie in at most one file per ``file_bytes`` and one more per fragment; where they already do,
+    Afterwards these rows lie in at most one file per ``file_bytes`` or ``file_rows`` and one more per fragment; where they already do,
     nothing is written and the result is False. Batches whose append has not finished are left alone. Rows, their
     fragments and repeated rows stay as they are. Merge one layout from one job at a time.
     """
     done = {r["batch"] for r in spark.read.schema("id long, batch string").parquet(f"{path}/_done").collect()}
     batches = (fragment_files(spark, path, row_schema).groupBy("batch")
-               .agg(F.sum("n_files").alias("n_files"), F.sum("n_bytes").alias("n_bytes"),
+               .agg(F.sum("n_files").alias("n_files"), F.sum("n_bytes").alias("n_bytes"), F.sum("n_rows").alias("n_rows"),
                     F.collect_set(F.coalesce("bucket", F.lit(-1))).alias("buckets"))
-               .where(F.col("n_bytes") < F.col("n_files") * (file_bytes / 2)).collect())
+               .where(F.greatest(F.col("n_bytes") / file_bytes, F.col("n_rows") / file_rows) < F.col("n_files") / 2).collect())
     small = [b for b in batches if b["batch"] in done]
-    n_files = math.ceil(sum(b["n_bytes"] for b in small) / file_bytes)
+    n_files = math.ceil(max(sum(b["n_bytes"] for b in small) / file_bytes, sum(b["n_rows"] for b in small) / file_rows))
     if not small or sum(b["n_files"] for b in small) < n_files + len({i for b in small for i in b["buckets"]}):
         return False
 

@@ -54,6 +54,19 @@ def test_large_files_are_not_rewritten(spark, tmp_path):
     assert not cp.compact_fragments(spark, path, pt.ROW_SCHEMA, "rating", file_bytes=100)
 
 
+def test_merged_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    path, layout = str(tmp_path / "range"), pt.Layout("range", 2)
+    pt.write_layout(pt.range_partition(_rows(spark, 0), layout), path, layout)
+    for i in range(1, N_BATCHES):
+        pt.range_append(_rows(spark, i), path, f"batch{i}")
+    before = _held(spark, path)
+    assert cp.compact_fragments(spark, path, pt.ROW_SCHEMA, "rating", file_rows=40)
+    files = pt.read_fragments(spark, path, pt.ROW_SCHEMA).groupBy("_metadata.file_path").count().collect()
+    assert max(f["count"] for f in files) <= 60 and len(files) <= 3 + 3
+    assert _held(spark, path) == before
+    assert not cp.compact_fragments(spark, path, pt.ROW_SCHEMA, "rating", file_rows=40)
+
+
 def test_empty_layout(spark, tmp_path):
     path, layout = str(tmp_path / "range"), pt.Layout("range", 2)
     pt.write_layout(pt.range_partition(_rows(spark, 0).where("false"), layout), path, layout)
